@@ -66,7 +66,7 @@ class Metric:
 
 def weekly_metrics(hits: DataFrame, metrics: Sequence[Metric], zero_fill: bool = True) -> DataFrame:
     """One row per week with any hit, one column per metric, in the given order."""
-    cond = [F.coalesce(m.when, F.lit(True)) if m.when is not None else F.lit(True) for m in metrics]
+    cond = [F.coalesce(m.when, F.lit(False)) if m.when is not None else F.lit(True) for m in metrics]
     pv = F.coalesce(F.col("is_page_view"), F.lit(False))
     per_hit = with_week(hits).groupBy("week", "visitor_id", "hit_id").agg(
         *[F.max(c).alias(f"m{i}") for i, c in enumerate(cond)],
