@@ -75,10 +75,14 @@ def committed_days(spark: SparkSession, table_root: str) -> set[_dt.date]:
     return out
 
 
-def _write_empty_partition(spark: SparkSession, schema: T.StructType, path: str) -> None:
-    spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").option(
-        "compression", "snappy"
-    ).parquet(path)
+def _write_empty_partition(spark: SparkSession, schema: T.StructType, path: str, template: dict) -> None:
+    """Put a schema-only Parquet file at ``path``: written once per run, then copied."""
+    if "dir" not in template:
+        template["dir"] = path + "-template"
+        spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").option(
+            "compression", "snappy"
+        ).parquet(template["dir"])
+    storage.copy_tree(spark, template["dir"], path)
 
 
 def swap_in(
@@ -98,10 +102,11 @@ def swap_in(
     staged = set(list_dt_partitions(spark, staging))
     replaced_root = f"{root}/{REPLACED}/{run_id}"
     result = CommitResult(table_root=root, run_id=run_id, replaced_root=replaced_root)
+    template: dict = {}
     for day in sorted(staged | set(days)):
         live = dt_path(root, day)
         if day not in staged:
-            _write_empty_partition(spark, data_schema, dt_path(staging, day))
+            _write_empty_partition(spark, data_schema, dt_path(staging, day), template)
             result.emptied.append(day)
         if storage.exists(spark, live):
             storage.rename(spark, live, dt_path(replaced_root, day))
@@ -112,6 +117,8 @@ def swap_in(
             json.dumps({"run": run_id, "dt": day.isoformat()}),
         )
         result.committed.append(day)
+    if "dir" in template:
+        storage.remove_own(spark, template["dir"])
     if table:
         register_partitions(spark, table, root, result.committed)
     return result

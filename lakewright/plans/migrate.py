@@ -30,6 +30,7 @@ from lakewright.operators.columns import (
     ymd_to_dt,
 )
 from lakewright.plans import commit
+from lakewright.session import widen
 from lakewright.sources.partitions import list_ymd_partitions, scan_ymd_partitions
 
 ENVELOPE = ["operation", "ts_inserted_to_kafka", "ts_read_from_kafka"]
@@ -87,7 +88,7 @@ def migrate_legacy_table(
     for i in range(0, len(present), batch):
         group = present[i : i + batch]
         legacy = scan_ymd_partitions(spark, source, Days.listed(group))
-        migrated = to_change_log(legacy, casts)
+        migrated = to_change_log(widen(legacy), casts)
         # Only days with rows are staged, so days whose legacy files are empty keep
         # whatever the target holds for them.
         out = commit.replace_days(spark, migrated, result.target_root, [], table=table)

@@ -64,6 +64,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a file or directory tree (used for small template files)."""
+    fs, jsrc = _fs(spark, src)
+    dfs, jdst = _fs(spark, dst)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, jsrc, dfs, jdst, False, conf):
+        raise OSError(f"copy failed: {src} -> {dst}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging or scratch), recursively."""
     fs, jpath = _fs(spark, path)
