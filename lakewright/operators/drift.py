@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.text import last_segment_after
+from lakewright.functions.casts import lenient_cast
 
 # Source-to-warehouse type rules per dialect. ``n`` is the source length (null counts as 0).
 # Fixed widths of the CRM API's special string types.
@@ -350,7 +350,9 @@ def project_by_spec(rows: DataFrame, fields: DataFrame) -> DataFrame:
         target = spark_type(f["data_type"])
         src = have.get((f["source_name"] or "").lower())
         if f["enabled"] and src is not None:
-            exprs.append(F.col(src).try_cast(target).alias(f["hive_name"]))
+            col = F.col(src)
+            value = lenient_cast(col, target) if target in ("bigint", "int", "double") else col.try_cast(target)
+            exprs.append(value.alias(f["hive_name"]))
         else:
             exprs.append(F.lit(None).cast(target).alias(f["hive_name"]))
     return rows.select(*exprs)
@@ -363,6 +365,3 @@ def spark_type(warehouse_type: str | None) -> str:
         return "string"
     return {"bigint": "bigint", "int": "int", "float": "double", "double": "double", "timestamp": "timestamp", "boolean": "boolean", "date": "date"}.get(t, "string")
 
-
-def object_key(table: str) -> Column:
-    return last_segment_after(F.lit(table), ".")
