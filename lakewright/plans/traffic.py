@@ -30,6 +30,14 @@ def filter_segments(spark: SparkSession, folder: str, segments=("seg_global_net"
     return ops.filter_segments(read_table(spark, folder, "web_hits"), list(segments), start, as_of)
 
 
+# Exact distinct visitors per Sunday week and channel, the figure the sketch estimates.
+EXACT_WEEKLY_CHANNEL_VISITORS_SQL = """
+SELECT CAST(hit_ts AS DATE) - CAST(dayofweek(CAST(hit_ts AS DATE)) AS INTEGER) AS week, channel,
+       count(DISTINCT visitor_id) AS visitors
+FROM web_hits GROUP BY 1, 2
+"""
+
+
 def approx_weekly_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_weekly_visitors(read_table(spark, folder, "web_hits"))
 
