@@ -64,8 +64,9 @@ class Metric:
     when: Column | None = None
 
 
-def weekly_metrics(hits: DataFrame, metrics: Sequence[Metric], zero_fill: bool = True) -> DataFrame:
-    """One row per week with any hit, one column per metric, in the given order."""
+def weekly_metrics(hits: DataFrame, metrics: Sequence[Metric], ordered: bool = True) -> DataFrame:
+    """One row per week with any hit, one column per metric, in the given order; rows are
+    sorted by week unless ``ordered`` is false (for intermediate results)."""
     cond = [F.coalesce(m.when, F.lit(False)) if m.when is not None else F.lit(True) for m in metrics]
     pv = F.coalesce(F.col("is_page_view"), F.lit(False))
     per_hit = with_week(hits).groupBy("week", "visitor_id", "hit_id").agg(
@@ -84,12 +85,12 @@ def weekly_metrics(hits: DataFrame, metrics: Sequence[Metric], zero_fill: bool =
     weekly = per_visitor.groupBy("week").agg(
         *[F.sum(f"m{i}").cast("bigint").alias(m.name) for i, m in enumerate(metrics)]
     )
-    return weekly.orderBy("week")
+    return weekly.orderBy("week") if ordered else weekly
 
 
-def weekly_traffic(hits: DataFrame) -> DataFrame:
+def weekly_traffic(hits: DataFrame, ordered: bool = True) -> DataFrame:
     """Unique visitors and page views per Sunday week."""
-    return weekly_metrics(hits, [Metric("visitors", "visitors"), Metric("page_views", "page_views")])
+    return weekly_metrics(hits, [Metric("visitors", "visitors"), Metric("page_views", "page_views")], ordered)
 
 
 def weekly_segment_metrics(hits: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def gtm_deck(hits: DataFrame, part_segments=(("a", "seg_global_net"), ("b", "seg
     for prefix, seg in part_segments:
         metrics += segment_part_metrics(prefix, seg)
     presence = [Metric(f"_{p}_hits", "visitors", has_all_segments(F.col("segments"), [s])) for p, s in part_segments]
-    weekly = weekly_metrics(hits, metrics + presence)
+    weekly = weekly_metrics(hits, metrics + presence, ordered=False)
     cols = [F.col("week")]
     for prefix, _ in part_segments:
         has = F.col(f"_{prefix}_hits") > 0
@@ -146,27 +147,42 @@ def web_marketing_tracker(hits: DataFrame) -> DataFrame:
 def report_summary(hits: DataFrame) -> DataFrame:
     """Per metric (visitors, page_views): weekly minimum and maximum, and the period total.
 
-    The visitor total is a distinct count over the whole period, not a sum of weeks.
+    The visitor total is a distinct count over the whole period, not a sum of weeks; the
+    page-view total is the sum of the weeks (a hit belongs to one week). The figures are
+    unioned as (metric, value) rows and combined in one small grouped aggregate, so no
+    join of the partial results is needed.
     """
-    weekly = weekly_traffic(hits)
-    pv = F.coalesce(F.col("is_page_view"), F.lit(False))
-    totals = hits.agg(
-        F.count_distinct("visitor_id").alias("visitors"),
-        F.count_distinct(F.when(pv, F.col("hit_id"))).alias("page_views"),
-    ).select(F.lit(1).alias("k"), "*")
-    spans = weekly.agg(
-        F.min("visitors").alias("v_min"), F.max("visitors").alias("v_max"),
-        F.min("page_views").alias("p_min"), F.max("page_views").alias("p_max"),
-    ).select(F.lit(1).alias("k"), "*")
-    both = spans.join(totals, "k")
-    return both.select(
+    weekly = weekly_traffic(hits, ordered=False)
+    per_week = weekly.select(
         F.explode(
             F.array(
-                F.struct(F.lit("visitors").alias("metric"), F.col("v_min").alias("week_min"), F.col("v_max").alias("week_max"), F.col("visitors").alias("total")),
-                F.struct(F.lit("page_views").alias("metric"), F.col("p_min").alias("week_min"), F.col("p_max").alias("week_max"), F.col("page_views").alias("total")),
+                F.struct(F.lit("visitors").alias("metric"), F.col("visitors").alias("v")),
+                F.struct(F.lit("page_views").alias("metric"), F.col("page_views").alias("v")),
             )
-        ).alias("r")
-    ).select("r.metric", F.col("r.week_min").cast("bigint").alias("week_min"), F.col("r.week_max").cast("bigint").alias("week_max"), F.col("r.total").cast("bigint").alias("total"))
+        ).alias("x")
+    ).select("x.metric", F.col("x.v").alias("week_value"), F.lit(None).cast("bigint").alias("distinct_total"))
+    visitors = (
+        hits.select("visitor_id").distinct()
+        .groupBy(F.lit("visitors").alias("metric"))
+        .agg(F.count(F.lit(1)).alias("distinct_total"))
+        .select("metric", F.lit(None).cast("bigint").alias("week_value"), "distinct_total")
+    )
+    both = per_week.unionByName(visitors)
+    out = both.groupBy("metric").agg(
+        F.min("week_value").alias("week_min"),
+        F.max("week_value").alias("week_max"),
+        F.sum("week_value").alias("week_sum"),
+        F.max("distinct_total").alias("distinct_total"),
+    )
+    return out.select(
+        "metric",
+        F.col("week_min").cast("bigint"),
+        F.col("week_max").cast("bigint"),
+        F.when(F.col("metric") == "visitors", F.coalesce(F.col("distinct_total"), F.lit(0)))
+        .otherwise(F.col("week_sum"))
+        .cast("bigint")
+        .alias("total"),
+    )
 
 
 def approx_weekly_visitors(hits: DataFrame, lg_k: int = 14) -> DataFrame:
