@@ -105,3 +105,36 @@ def partition_manifest(partitions: DataFrame, request_type: str, pattern: str =
     return partitions.where(keep).select("table_name", "partition_spec", notice.alias("notice")).orderBy(
         "table_name", "partition_spec"
     )
+
+
+def version_storage(partitions: DataFrame, files: DataFrame, root_depth: int = 4) -> DataFrame:
+    """Bytes and files held by each load-version directory (``ts=<epoch ms>``) of each table
+    root and partition, and whether the catalog currently points at it.
+
+    Old versions are kept after versioning; this shows what they cost. The version
+    directory is found from the path alone, and currency by an equi-join on the location.
+    """
+    parts = F.split(F.col("path"), "/")
+    segs = root_depth + 1
+    root = F.array_join(F.slice(parts, 1, segs), "/")
+    version_dir = F.regexp_extract(F.col("path"), r"^(.*/ts=[0-9]+)/[^/]+$", 1)
+    rel = F.expr("substring(version_dir, length(table_root) + 2)")
+    with_dir = files.select(root.alias("table_root"), version_dir.alias("version_dir"), "bytes").where(
+        F.col("version_dir") != ""
+    )
+    agg = with_dir.groupBy("table_root", "version_dir").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("files")
+    )
+    current = partitions.select(F.regexp_replace(F.col("location"), "/+$", "").alias("version_dir")).distinct().withColumn(
+        "is_current", F.lit(True)
+    )
+    out = agg.join(current, "version_dir", "left")
+    partition = F.regexp_replace(rel, r"/?ts=[0-9]+$", "")
+    return out.select(
+        "table_root",
+        partition.alias("partition"),
+        F.regexp_extract(F.col("version_dir"), r"ts=([0-9]+)$", 1).cast("bigint").alias("version_ms"),
+        F.col("bytes").cast("bigint"),
+        F.col("files").cast("bigint"),
+        F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"),
+    )

@@ -139,3 +139,33 @@ def rollback_plan(journal: DataFrame, current: DataFrame) -> DataFrame:
         F.when(hit, F.col("old_location")).otherwise(F.col("_loc")).alias("location"),
         F.when(hit, F.lit("restored")).otherwise(F.lit("skipped")).alias("status"),
     )
+
+
+def job_run_health(runs: DataFrame, message_chars: int = 200) -> DataFrame:
+    """Per job (loose name) and data day: runs by status, the first finished start, hours
+    from the end of the data day to that start, and the head of the latest failure message.
+
+    One grouped aggregate; the latest failure is picked with ``max_by`` on (start time,
+    run id), so no window over a job's history is needed.
+    """
+    status = F.col("status")
+    failed = status == "FAILED"
+    first_ok = F.min(F.when(status == "FINISHED", F.col("job_start_time")))
+    last_failure = F.max_by(
+        F.when(failed, F.substring(F.substring_index(F.col("message"), "\n", 1), 1, message_chars)),
+        F.when(failed, F.struct(F.col("job_start_time"), F.col("etl_log_id"))),
+    )
+    out = runs.groupBy(run_job(F.col("job_type"), True).alias("job"), "start_date").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(status == "FINISHED").alias("finished"),
+        F.count_if(failed).alias("failed"),
+        F.count_if(status == "RUNNING").alias("running"),
+        first_ok.alias("first_finished_start"),
+        last_failure.alias("last_failure"),
+    )
+    day_end = F.date_add(F.col("start_date"), 1).cast("timestamp")
+    hours = (F.unix_micros(F.col("first_finished_start").cast("timestamp")) - F.unix_micros(day_end)) / F.lit(3.6e9)
+    return out.select(
+        "job", "start_date", "runs", "finished", "failed", "running", "first_finished_start",
+        hours.alias("hours_to_finish"), "last_failure",
+    )

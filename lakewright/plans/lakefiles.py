@@ -22,3 +22,7 @@ def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def leftover_staging_files(spark: SparkSession, folder: str) -> DataFrame:
     return ops.leftover_staging_files(read_table(spark, folder, "lake_files"))
+
+
+def version_storage(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.version_storage(read_table(spark, folder, "table_partitions"), read_table(spark, folder, "lake_files"))

@@ -112,3 +112,7 @@ def apply_rollback(spark: SparkSession, table: str, journal: DataFrame) -> DataF
         )
     spark.catalog.refreshTable(table)
     return plan
+
+
+def job_run_health(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.job_run_health(read_table(spark, folder, "etl_runs"))

@@ -64,6 +64,8 @@ JOBS = {
     "partition_manifest": lakefiles.partition_manifest,
     "storage_footprint": lakefiles.storage_footprint,
     "leftover_staging_files": lakefiles.leftover_staging_files,
+    "job_run_health": versioning.job_run_health,
+    "version_storage": lakefiles.version_storage,
 }
 SQL = query_sql()
 
