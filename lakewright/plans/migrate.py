@@ -24,6 +24,8 @@ from lakewright.dates import Days, ymd_date
 from lakewright.operators.columns import (
     CALL_LOG_CASTS,
     LEGACY_DROPPED,
+    LEGACY_LOG_CASTS,
+    LEGACY_TARGET_NAMES,
     add_change_envelope,
     cast_columns,
     drop_columns,
@@ -96,6 +98,28 @@ def migrate_legacy_table(
     return result
 
 
+def migrate_tables(
+    spark: SparkSession,
+    legacy_root: str,
+    target_root: str,
+    days: Days = Days(closed="left"),
+    tables: Sequence[str] | None = None,
+    database: str | None = None,
+    resume: bool = False,
+) -> dict[str, MigrationResult]:
+    """Migrate several legacy log tables (``<legacy_root>/<name>``) with their cast specs,
+    one staged write per table, into ``<target_root>/<target name>``; with ``database``
+    each target is registered as ``<database>.<target name>``."""
+    out = {}
+    for name in tables or list(LEGACY_LOG_CASTS):
+        target = LEGACY_TARGET_NAMES.get(name, name)
+        out[name] = migrate_legacy_table(
+            spark, f"{legacy_root.rstrip('/')}/{name}", f"{target_root.rstrip('/')}/{target}", days,
+            casts=LEGACY_LOG_CASTS[name], table=f"{database}.{target}" if database else None, resume=resume,
+        )
+    return out
+
+
 def set_aside_staging(spark: SparkSession, root: str) -> list[str]:
     """Move staging folders of interrupted runs under ``_abandoned`` (never deleted)."""
     moved = []

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewright import storage
 from lakewright.functions.timefns import sunday_week
 
 LATENESS = "14 days"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def new_week_keys(hits: DataFrame) -> DataFrame:
@@ -49,6 +51,10 @@ def start_weekly_traffic_stream(
     max_files_per_trigger: int | None = 1,
     available_now: bool = False,
 ) -> StreamingQuery:
+    if not storage.exists(spark, checkpoint):
+        # A new query keeps its de-duplication state in RocksDB, so state larger than
+        # executor memory (weeks of distinct hit ids) spills to local disk.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     schema = spark.read.parquet(hits_root).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
