@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from lakewright.sources.partitions import dt_path, list_dt_partitions
 STAGING = "_staging"
 REPLACED = "_replaced"
 COMMITS = "_commits"
+SWAP_THREADS = 16
 
 
 @dataclass
@@ -103,11 +105,14 @@ def swap_in(
     replaced_root = f"{root}/{REPLACED}/{run_id}"
     result = CommitResult(table_root=root, run_id=run_id, replaced_root=replaced_root)
     template: dict = {}
-    for day in sorted(staged | set(days)):
-        live = dt_path(root, day)
+    todo = sorted(staged | set(days))
+    for day in todo:
         if day not in staged:
             _write_empty_partition(spark, data_schema, dt_path(staging, day), template)
             result.emptied.append(day)
+
+    def swap_day(day):
+        live = dt_path(root, day)
         if storage.exists(spark, live):
             storage.rename(spark, live, dt_path(replaced_root, day))
         storage.rename(spark, dt_path(staging, day), live)
@@ -116,7 +121,11 @@ def swap_in(
             f"{root}/{COMMITS}/dt={day.isoformat()}",
             json.dumps({"run": run_id, "dt": day.isoformat()}),
         )
-        result.committed.append(day)
+        return day
+
+    # Each day's swap is a few metadata calls; a small pool overlaps their latency.
+    with ThreadPoolExecutor(max_workers=max(1, min(SWAP_THREADS, len(todo)))) as pool:
+        result.committed = sorted(pool.map(swap_day, todo))
     if "dir" in template:
         storage.remove_own(spark, template["dir"])
     if table:

@@ -45,11 +45,9 @@ def test_failure_between_renames_keeps_data_recoverable(spark, scratch, monkeypa
     _table(spark, scratch, days)
     new = spark.createDataFrame([(7, "x", d) for d in days], "id int, name string, dt date")
     real = storage.rename
-    calls = {"n": 0}
 
     def flaky(s, src, dst):
-        calls["n"] += 1
-        if calls["n"] == 2:  # old day moved aside, new one not yet moved in
+        if src.endswith(f"{commit.STAGING}/run1/dt=2024-01-01"):  # old day moved aside, new one not yet in
             raise OSError("injected")
         return real(s, src, dst)
 
@@ -60,7 +58,7 @@ def test_failure_between_renames_keeps_data_recoverable(spark, scratch, monkeypa
     old = spark.read.parquet(f"{scratch}/{commit.REPLACED}/run1/dt=2024-01-01")
     staged = spark.read.parquet(f"{scratch}/{commit.STAGING}/run1/dt=2024-01-01")
     assert old.count() == 3 and staged.count() == 1
-    assert spark.read.parquet(f"{scratch}/dt=2024-01-02").count() == 3
+    assert spark.read.parquet(f"{scratch}/dt=2024-01-02").count() in (1, 3)  # either whole old or whole new
 
 
 def test_staged_count_check_blocks_swap(spark, scratch):
