@@ -259,17 +259,25 @@ def catalog_presence(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift_summary(specs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per env and object: catalog_found and counts of missing, drifted and new columns."""
+def schema_drift_summary(specs: DataFrame, catalog: DataFrame, details: dict | None = None) -> DataFrame:
+    """Per env and object: catalog_found and counts of missing, drifted and new columns.
+
+    ``details`` may hold already computed ``missing_source_fields``, ``type_drift`` and
+    ``plan_new_fields`` frames to count instead of recomputing them.
+    """
     base = catalog_presence(specs, catalog)
+    details = details or {}
+    missing = details["missing_source_fields"] if "missing_source_fields" in details else missing_source_fields(specs, catalog)
+    drifted = details["type_drift"] if "type_drift" in details else type_drift(specs, catalog)
+    new = details["plan_new_fields"] if "plan_new_fields" in details else plan_new_fields(specs, catalog)
 
     def counts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("env", "table").agg(F.count(F.lit(1)).alias(name))
 
     out = (
-        base.join(counts(missing_source_fields(specs, catalog), "missing"), ["env", "table"], "left")
-        .join(counts(type_drift(specs, catalog), "drifted"), ["env", "table"], "left")
-        .join(counts(plan_new_fields(specs, catalog), "new_columns"), ["env", "table"], "left")
+        base.join(counts(missing, "missing"), ["env", "table"], "left")
+        .join(counts(drifted, "drifted"), ["env", "table"], "left")
+        .join(counts(new, "new_columns"), ["env", "table"], "left")
     )
     return out.select(
         "env", "table", "catalog_found",

@@ -54,9 +54,15 @@ def schema_drift_audit(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or work_dir(spark, "schema-drift-audit")
     s, c = specs(spark, folder), catalog(spark, folder)
-    write_delimited(ops.missing_source_fields(s, c), f"{out}/missing_source_fields", header=True)
-    write_delimited(ops.type_drift(s, c), f"{out}/type_drift", header=True)
-    write_delimited(ops.plan_new_fields(s, c), f"{out}/plan_new_fields", header=True)
-    summary = ops.schema_drift_summary(s, c)
+    details = {
+        "missing_source_fields": ops.missing_source_fields(s, c),
+        "type_drift": ops.type_drift(s, c),
+        "plan_new_fields": ops.plan_new_fields(s, c),
+    }
+    # Each detail is written and then counted; keep it after its first evaluation.
+    for name, df in details.items():
+        details[name] = df.persist()
+        write_delimited(details[name], f"{out}/{name}", header=True)
+    summary = ops.schema_drift_summary(s, c, details=details)
     write_delimited(summary, f"{out}/summary", header=True, single_file=True)
     return summary

@@ -78,9 +78,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_report_pages(pages: DataFrame) -> DataFrame:
+def flatten_report_pages(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(run_id, report, part_no, week, position, value) for every metric value of valid pages."""
-    parsed = parse_pages(pages).where("valid")
+    parsed = (parsed if parsed is not None else parse_pages(pages)).where("valid")
     rows = parsed.select("run_id", "report", "part_no", F.explode("page.rows").alias("r"))
     return rows.select(
         "run_id",
@@ -137,10 +137,10 @@ def merge_report_parts(flat: DataFrame) -> DataFrame:
     )
 
 
-def run_rejections(pages: DataFrame) -> DataFrame:
+def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Runs to reject, with a reason: an invalid page body, or a part whose pages do not
     run from 0 to totalPages - 1. Columns: run_id, reason."""
-    parsed = parse_pages(pages)
+    parsed = parsed if parsed is not None else parse_pages(pages)
     per_part = parsed.groupBy("run_id", "part_no").agg(
         F.count_if(~F.col("valid")).alias("invalid"),
         F.count_distinct("page_no").alias("pages"),
@@ -168,8 +168,10 @@ def run_rejections(pages: DataFrame) -> DataFrame:
 
 def load_report_runs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged weekly rows of accepted runs, quarantined pages of rejected runs with a reason)."""
-    rejected = run_rejections(pages)
-    accepted_pages = pages.join(rejected.select("run_id"), "run_id", "left_anti")
-    merged = merge_report_parts(flatten_report_pages(accepted_pages))
+    # Bodies are parsed once and kept: the page checks and the flattening both read them.
+    parsed = parse_pages(pages).persist()
+    rejected = run_rejections(pages, parsed)
+    accepted = parsed.join(rejected.select("run_id"), "run_id", "left_anti")
+    merged = merge_report_parts(flatten_report_pages(pages, accepted))
     quarantine = pages.dropDuplicates(PAGE_KEY).join(rejected, "run_id", "inner")
     return merged, quarantine
