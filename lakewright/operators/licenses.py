@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.dates import Days
+from lakewright.functions.timefns import instant
 
 # Columns the warehouse copy of the license snapshot takes, in order.
 LICENSE_WAREHOUSE_FIELDS = ["ngbs_account_id", "company_name", "licenseid", "license_added", "mrr", "exchange_rate"]
@@ -76,5 +77,5 @@ def latest_day_increment(snapshots: DataFrame, since=None, modified: str = "last
     latest = snapshots.select(F.max(day)).scalar()
     today = snapshots.where(F.col(day) == latest)
     mark = today.select(F.max(modified)).scalar()
-    out = today if since is None else today.where(F.col(modified) > F.lit(since).cast("timestamp"))
+    out = today if since is None else today.where(F.col(modified) > instant(since))
     return out.withColumn("next_mark", mark)

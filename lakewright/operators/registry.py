@@ -163,7 +163,7 @@ def job_run_health(runs: DataFrame, message_chars: int = 200) -> DataFrame:
         first_ok.alias("first_finished_start"),
         last_failure.alias("last_failure"),
     )
-    day_end = F.date_add(F.col("start_date"), 1).cast("timestamp")
+    day_end = midnight(F.date_add(F.col("start_date"), 1))
     hours = (F.unix_micros(F.col("first_finished_start").cast("timestamp")) - F.unix_micros(day_end)) / F.lit(3.6e9)
     return out.select(
         "job", "start_date", "runs", "finished", "failed", "running", "first_finished_start",

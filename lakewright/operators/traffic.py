@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.timefns import sunday_week
+from lakewright.functions.timefns import instant, sunday_week
 
 # Marketing channels of the reports, in column order.
 CHANNELS = ["paid_search", "organic_search", "direct", "social", "email", "referral"]
@@ -36,9 +36,9 @@ def in_range(hits: DataFrame, start=None, as_of=None, ts: str = "hit_ts") -> Dat
     """Hits with ``start <= ts < as_of`` (either bound optional)."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts) >= F.lit(start).cast("timestamp"))
+        cond = cond & (F.col(ts) >= instant(start))
     if as_of is not None:
-        cond = cond & (F.col(ts) < F.lit(as_of).cast("timestamp"))
+        cond = cond & (F.col(ts) < instant(as_of))
     return hits.where(cond)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright import storage
-from lakewright.functions.timefns import sunday_week
+from lakewright.functions.timefns import midnight, sunday_week, utc_date
 
 LATENESS = "14 days"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +25,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def new_week_keys(hits: DataFrame) -> DataFrame:
     """First sightings of (week, visitor) and (week, page-view hit) as (week_ts, kind)."""
-    base = hits.withColumn("week_ts", sunday_week(F.col("hit_ts")).cast("timestamp")).withWatermark("week_ts", LATENESS)
+    base = hits.withColumn("week_ts", midnight(sunday_week(F.col("hit_ts")))).withWatermark("week_ts", LATENESS)
     visitors = base.dropDuplicates(["week_ts", "visitor_id"]).select("week_ts", F.lit("visitors").alias("kind"))
     views = (
         base.where(F.coalesce(F.col("is_page_view"), F.lit(False)))
@@ -75,7 +75,7 @@ def weekly_traffic_from_increments(spark: SparkSession, increments_root: str) ->
     """The current weekly figures: (week, visitors, page_views)."""
     inc = spark.read.parquet(increments_root)
     return (
-        inc.groupBy(F.to_date("week_ts").alias("week"))
+        inc.groupBy(utc_date(F.col("week_ts")).alias("week"))
         .agg(
             F.sum(F.when(F.col("kind") == "visitors", F.col("n")).otherwise(0)).cast("bigint").alias("visitors"),
             F.sum(F.when(F.col("kind") == "page_views", F.col("n")).otherwise(0)).cast("bigint").alias("page_views"),

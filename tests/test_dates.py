@@ -35,3 +35,23 @@ def test_ymd_date_rejects_impossible_dates(spark):
     df = spark.createDataFrame([(2024, 2, 29), (2023, 2, 29), (2024, 13, 1), (None, 1, 1), (2024, 1, 5)], "y int, m int, d int")
     got = [r[0] for r in df.select(ymd_date(F.col("y"), F.col("m"), F.col("d"))).collect()]
     assert got == [D(2024, 2, 29), None, None, None, D(2024, 1, 5)]
+
+
+def test_weeks_and_midnights_ignore_session_time_zone(spark):
+    import datetime as _dt
+
+    from lakewright.functions.timefns import instant, midnight, sunday_week
+
+    df = spark.createDataFrame([(_dt.date(2024, 1, 7),)], "d date").select(
+        sunday_week(instant("2024-01-07T02:30:00Z")).alias("w1"),
+        sunday_week(instant("2024-01-06T23:30:00")).alias("w2"),
+        F.unix_micros(midnight(F.col("d"))).alias("m"),
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            r = df.first()
+            assert (r.w1, r.w2, r.m) == (D(2024, 1, 7), D(2023, 12, 31), 1704585600000000), tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
