@@ -42,22 +42,27 @@ def to_type(name_or_type) -> T.DataType:
 
 def lenient_integer(text: Column, target: T.DataType) -> Column:
     trimmed = F.trim(text)
-    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
-    return F.when(trimmed.rlike(INTEGER_TEXT), whole.try_cast(target))
+    # After the shape check the whole part is everything before the '.', if any.
+    return F.when(trimmed.rlike(INTEGER_TEXT), F.substring_index(trimmed, ".", 1).try_cast(target))
 
 
 def lenient_double(text: Column) -> Column:
     trimmed = F.trim(text)
-    low = F.lower(trimmed)
     number = trimmed.try_cast(T.DoubleType())
-    special = (
+    low = F.lower(trimmed)
+    special = F.when(
+        low.rlike(SPECIAL_DOUBLE_TEXT),
         F.when(low.endswith("nan"), F.lit(float("nan")))
         .when(low.startswith("-"), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
+        .otherwise(F.lit(float("inf"))),
     )
+    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    # Parse first; the shape checks then only confirm, and the special-value check runs
+    # only for the few values that did not parse to a finite number.
     return (
-        F.when(low.rlike(SPECIAL_DOUBLE_TEXT), special)
-        .when(trimmed.rlike(DOUBLE_TEXT) & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+        F.when(number.isNull(), special)
+        .when(finite, F.when(trimmed.rlike(DOUBLE_TEXT), number))
+        .otherwise(special)
     )
 
 
