@@ -57,10 +57,11 @@ def current_rows(snapshots: DataFrame, key: str = "licenseid", day: str = "dt",
 
 def mrr_usd_daily(snapshots: DataFrame) -> DataFrame:
     """Per day and currency: distinct licenses and MRR in US dollars, each license once a day."""
-    per_license = snapshots.groupBy("dt", "licenseid").agg(
-        F.first("currency", ignorenulls=False).alias("currency"),
-        F.first(F.col("mrr") * F.col("exchange_rate").cast("double"), ignorenulls=False).alias("usd"),
-    )
+    # Rows equal in (dt, licenseid) are copies, so a hash distinct on the few columns used
+    # keeps one per license and day without a sort-based aggregate.
+    per_license = snapshots.select(
+        "dt", "licenseid", "currency", (F.col("mrr") * F.col("exchange_rate").cast("double")).alias("usd")
+    ).distinct()
     return per_license.groupBy("dt", "currency").agg(
         F.count(F.lit(1)).alias("licenses"),
         F.sum("usd").alias("mrr_usd"),
