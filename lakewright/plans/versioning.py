@@ -18,6 +18,9 @@ from lakewright.operators import registry as ops
 from lakewright.tables import read_table
 
 
+BROADCAST_MAX_DAYS = 100_000
+
+
 def registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "table_registry")
 
@@ -89,7 +92,9 @@ def apply_versioning(spark: SparkSession, table: str, journal: DataFrame, journa
     old = spark.table(table).where(F.col("dt").isin([s["dt"] for s in steps]))
     root = steps[0]["new_location"].rsplit("/dt=", 1)[0]
     staging = f"{root}/_staging/versioning-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    old.join(F.broadcast(versions), "dt").write.option("compression", "snappy").partitionBy("dt", "ts").parquet(staging)
+    # One row per journalled day; broadcast only while that stays small.
+    versions = F.broadcast(versions) if len(steps) <= BROADCAST_MAX_DAYS else versions
+    old.join(versions, "dt").write.option("compression", "snappy").partitionBy("dt", "ts").parquet(staging)
     for s in steps:
         storage.rename(spark, f"{staging}/dt={s['dt'].isoformat()}/ts={s['version_ms']}", s["new_location"])
     storage.write_text(spark, journal_path, journal.toPandas().to_json(orient="records", date_format="iso"))

@@ -57,8 +57,8 @@ def read_paged(
 
     def drain(batches):
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
+                out = []
                 page = 0
                 while page < max_pages:
                     arg = page if paging == "number" else page * page_size
@@ -76,7 +76,8 @@ def read_paged(
                         items = doc if isinstance(doc, list) else (doc.get("items") if isinstance(doc, dict) else None)
                         if not isinstance(items, list) or len(items) < page_size:
                             break
-            yield pd.DataFrame(out, columns=[key, "page", "body"])
+                # One request's pages at a time, so memory holds one drained request.
+                yield pd.DataFrame(out, columns=[key, "page", "body"])
 
     key_type = requests.schema[key].dataType.simpleString()
     return requests.repartition(n).mapInPandas(drain, schema=f"{key} {key_type}, page int, body string")
