@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright import storage
 from lakewright.operators import licenses as ops
+from lakewright.operators.columns import drop_null_rows as drop_null_rows_op
 from lakewright.operators.columns import select_spec, stamp_snapshot
 from lakewright.plans.calllog import data_span_calendar
 from lakewright.session import work_dir
@@ -105,3 +106,8 @@ def stamp_license_snapshot(spark: SparkSession, folder: str, day=None) -> DataFr
     df = snapshots(spark, folder)
     d = F.lit(day).cast("date") if day is not None else latest_day(df)
     return stamp_snapshot(select_spec(df.where(F.col("dt") == d), ops.LICENSE_WAREHOUSE_FIELDS), d)
+
+
+def drop_null_rows(spark: SparkSession, folder: str, column: str = "company_name") -> DataFrame:
+    """Snapshot rows whose required ``column`` is present (blank strings and NaN stay)."""
+    return drop_null_rows_op(snapshots(spark, folder), column)

@@ -48,6 +48,7 @@ JOBS = {
     "daily_call_volume": calllog.daily_call_volume,
     "mailbox_daily_usage": calllog.mailbox_daily_usage,
     "null_counts": licenses.license_null_counts,
+    "drop_null_rows": licenses.drop_null_rows,
     "license_partition_coverage": licenses.license_partition_coverage,
     "current_licenses": licenses.current_licenses,
     "license_mrr_usd_daily": licenses.license_mrr_usd_daily,
