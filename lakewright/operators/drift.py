@@ -298,9 +298,16 @@ def field_change_report(requests: DataFrame, specs: DataFrame, catalog: DataFram
         F.coalesce(F.col("is_formula"), F.lit(False)).alias("is_formula"),
     )
     cat = catalog_keys(with_expected_type(catalog))
-    prod = cat.where(F.col("env") == "prod").select(
-        "source_key", "field_key", F.col("type").alias("p_type"), F.col("length").alias("p_length"), F.col("expected").alias("p_expected")
-    ).dropDuplicates(["source_key", "field_key"])
+    # Names that differ only in case are one field; its lowest-ordinal entry describes it.
+    prod = (
+        cat.where(F.col("env") == "prod")
+        .groupBy("source_key", "field_key")
+        .agg(F.min_by(F.struct("type", "length", "expected"), F.col("ordinal")).alias("p"))
+        .select(
+            "source_key", "field_key", F.col("p.type").alias("p_type"), F.col("p.length").alias("p_length"),
+            F.col("p.expected").alias("p_expected"),
+        )
+    )
     lab = cat.where(F.col("env") == "lab").select("source_key", "field_key").distinct().withColumn("in_lab", F.lit(True))
     spec_fields = (
         spec_field_inventory(specs, with_source=True)
