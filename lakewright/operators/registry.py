@@ -169,3 +169,25 @@ def job_run_health(runs: DataFrame, message_chars: int = 200) -> DataFrame:
         "job", "start_date", "runs", "finished", "failed", "running", "first_finished_start",
         hours.alias("hours_to_finish"), "last_failure",
     )
+
+
+def table_daily_growth(runs: DataFrame, low_ratio: float = 0.5) -> DataFrame:
+    """Rows written per job (loose name) and data day by its latest finished run, the
+    average of the days written in the seven days before, and ``low`` when the day wrote
+    less than ``low_ratio`` of that average.
+
+    Runs are first reduced to one row per job and day; the trailing average is then a
+    range window over those daily rows, so a job's window holds one row per day.
+    """
+    from pyspark.sql import Window
+
+    done = runs.where((F.col("status") == "FINISHED") & F.col("counts").isNotNull())
+    daily = done.groupBy(run_job(F.col("job_type"), True).alias("job"), "start_date").agg(
+        F.max_by(F.col("counts"), F.struct(F.col("job_start_time"), F.col("etl_log_id"))).alias("rows")
+    )
+    day_no = F.unix_date(F.col("start_date"))
+    w = Window.partitionBy("job").orderBy(day_no).rangeBetween(-7, -1)
+    avg_before = F.avg(F.col("rows")).over(w)
+    return daily.select(
+        "job", "start_date", "rows", avg_before.alias("prev_week_avg"),
+    ).withColumn("low", F.coalesce(F.col("rows") < F.lit(low_ratio) * F.col("prev_week_avg"), F.lit(False)))

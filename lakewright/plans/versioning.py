@@ -121,3 +121,7 @@ def apply_rollback(spark: SparkSession, table: str, journal: DataFrame) -> DataF
 
 def job_run_health(spark: SparkSession, folder: str) -> DataFrame:
     return ops.job_run_health(read_table(spark, folder, "etl_runs"))
+
+
+def table_daily_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.table_daily_growth(read_table(spark, folder, "etl_runs"))

@@ -66,6 +66,7 @@ JOBS = {
     "storage_footprint": lakefiles.storage_footprint,
     "leftover_staging_files": lakefiles.leftover_staging_files,
     "job_run_health": versioning.job_run_health,
+    "table_daily_growth": versioning.table_daily_growth,
     "version_storage": lakefiles.version_storage,
 }
 SQL = query_sql()
