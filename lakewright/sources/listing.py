@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (recursively), including hidden and marker files."""
+    """Every visible file under ``root``, recursively.
+
+    Spark's file listing skips names starting with '_' or '.', so markers, checksums and
+    staging folders are not in this listing; finding those needs a storage inventory or
+    a catalog export in the same (path, bytes, modified) shape.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
