@@ -129,14 +129,25 @@ def swap_in(
     if "dir" in template:
         storage.remove_own(spark, template["dir"])
     if table:
-        register_partitions(spark, table, root, result.committed)
+        register_partitions(spark, table, root, result.committed, data_schema)
     return result
 
 
-def register_partitions(spark: SparkSession, table: str, root: str, days) -> None:
-    """Create the catalog table over ``root`` if needed and add the given ``dt`` partitions."""
+def register_partitions(spark: SparkSession, table: str, root: str, days, data_schema: T.StructType | None = None) -> None:
+    """Create the catalog table over ``root`` if needed and add the given ``dt`` partitions.
+
+    With ``data_schema`` (the columns in the files) the table is declared from it, so
+    creating it does not list the table's files to infer a schema.
+    """
     if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{storage.qualify(spark, root)}'")
+        location = storage.qualify(spark, root)
+        if data_schema is not None:
+            jtype = spark._jvm.org.apache.spark.sql.types.DataType.fromJson(data_schema.json())
+            spark.sql(
+                f"CREATE TABLE {table} ({jtype.toDDL()}, dt DATE) USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
+            )
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
     days = sorted(set(days))
     for i in range(0, len(days), 500):
         specs = " ".join(
