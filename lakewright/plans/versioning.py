@@ -60,21 +60,24 @@ def rollback_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """(table_name, partition_spec, location) of a catalog table's dt partitions.
+    """(table_name, partition_spec, location) of a catalog table's partitions.
 
-    Reads one location per partition from the catalog; the listing is partition metadata,
-    not rows.
+    One call to the session catalog lists every partition with its location (partition
+    metadata only), instead of one describe call per partition.
     """
-    specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    jss = spark._jsparkSession
+    ident = jss.sessionState().sqlParser().parseTableIdentifier(table)
+    parts = jss.sessionState().catalog().listPartitions(ident, spark._jvm.scala.Option.empty())
     rows = []
-    for spec in specs:
-        value = spec.split("=", 1)[1]
-        loc = (
-            spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (dt = DATE'{value}')")
-            .where("col_name = 'Location'")
-            .first()[1]
-        )
-        rows.append((table, spec, loc))
+    it = parts.iterator()
+    while it.hasNext():
+        p = it.next()
+        spec_it = p.spec().iterator()
+        spec = []
+        while spec_it.hasNext():
+            kv = spec_it.next()
+            spec.append(f"{kv._1()}={kv._2()}")
+        rows.append((table, "/".join(spec), spark._jvm.org.apache.hadoop.fs.Path(p.location()).toString()))
     return spark.createDataFrame(rows, "table_name string, partition_spec string, location string")
 
 
@@ -97,7 +100,7 @@ def apply_versioning(spark: SparkSession, table: str, journal: DataFrame, journa
     old.join(versions, "dt").write.option("compression", "snappy").partitionBy("dt", "ts").parquet(staging)
     for s in steps:
         storage.rename(spark, f"{staging}/dt={s['dt'].isoformat()}/ts={s['version_ms']}", s["new_location"])
-    storage.write_text(spark, journal_path, journal.toPandas().to_json(orient="records", date_format="iso"))
+    journal.coalesce(1).write.mode("errorifexists").json(journal_path)
     for s in steps:
         spark.sql(
             f"ALTER TABLE {table} PARTITION (dt = DATE'{s['dt'].isoformat()}') SET LOCATION '{storage.qualify(spark, s['new_location'])}'"
