@@ -54,12 +54,16 @@ def publish_latest_only(spark: SparkSession, df: DataFrame, table_root: str, tab
     return location
 
 
-def current_licenses(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Each license's latest row, published as a new latest-only version and read back."""
+def current_licenses(
+    spark: SparkSession, folder: str, table_root: str | None = None, table: str | None = "current_licenses"
+) -> DataFrame:
+    """Each license's latest row, published as a new latest-only version under
+    ``<table_root>/ts=<load ms>``; the catalog table (if named) is pointed at it and the
+    result is read back through it."""
     latest = ops.current_rows(snapshots(spark, folder))
     root = table_root or work_dir(spark, "current-licenses")
-    location = publish_latest_only(spark, latest, root)
-    return spark.read.parquet(location)
+    location = publish_latest_only(spark, latest, root, table=table)
+    return spark.table(table) if table else spark.read.parquet(location)
 
 
 def license_mrr_usd_daily(spark: SparkSession, folder: str) -> DataFrame:
