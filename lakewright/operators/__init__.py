@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: no I/O, no side effects."""
