@@ -33,7 +33,7 @@ from lakewright.operators.columns import (
 )
 from lakewright.plans import commit
 from lakewright.session import widen
-from lakewright.sources.partitions import list_ymd_partitions, scan_ymd_partitions
+from lakewright.sources.partitions import list_dt_partitions, list_ymd_partitions, scan_ymd_partitions
 
 ENVELOPE = ["operation", "ts_inserted_to_kafka", "ts_read_from_kafka"]
 YMD = ["year", "month", "day"]
@@ -120,6 +120,57 @@ def migrate_tables(
     return out
 
 
+class CountMismatch(RuntimeError):
+    """Migrated plus quarantined rows differ from the legacy rows of some day."""
+
+
+def migrate_with_quarantine(
+    spark: SparkSession,
+    source: str,
+    target_root: str,
+    quarantine_root: str,
+    days: Days = Days(closed="left"),
+    casts: Mapping[str, str] = CALL_LOG_CASTS,
+    table: str | None = None,
+) -> MigrationResult:
+    """Migrate only the clean legacy rows and write the rejected ones, with the sorted
+    names of their failing columns, to a quarantine table partitioned by dt.
+
+    A row is rejected when a cast column holds a value that does not cast, or its
+    sessionid or userid is missing. Afterwards every selected day must have as many
+    migrated plus quarantined rows as legacy rows.
+    """
+    from lakewright.operators.calllog import split_quarantine
+
+    present = sorted(d for d in list_ymd_partitions(spark, source) if days.contains(d))
+    result = MigrationResult(target_root=target_root.rstrip("/"))
+    if not present:
+        return result
+    legacy = widen(scan_ymd_partitions(spark, source, Days.listed(present)))
+    clean, rejected = split_quarantine(legacy, casts)
+    commit.replace_days(spark, rejected.drop(*YMD), quarantine_root, [])
+    out = commit.replace_days(spark, to_change_log(clean, casts), result.target_root, [], table=table)
+    result.days = out.committed
+    sel = Days.listed(present)
+    from lakewright.sources.partitions import scan_partitions
+
+    def per_day(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("dt").agg(F.count(F.lit(1)).alias(name))
+
+    parts = [per_day(legacy_day(legacy), "legacy")]
+    for root, name in ((result.target_root, "migrated"), (quarantine_root, "quarantined")):
+        if list_dt_partitions(spark, root):
+            parts.append(per_day(scan_partitions(spark, root, sel), name))
+    check = parts[0]
+    for p in parts[1:]:
+        check = check.join(p, "dt", "full_outer")
+    got = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("migrated", "quarantined") if c in check.columns)
+    bad = check.where(F.coalesce(F.col("legacy"), F.lit(0)) != got).limit(1).collect()
+    if bad:
+        raise CountMismatch(f"migrated and quarantined rows differ from legacy rows on {bad[0]['dt']}")
+    return result
+
+
 def set_aside_staging(spark: SparkSession, root: str) -> list[str]:
     """Move staging folders of interrupted runs under ``_abandoned`` (never deleted)."""
     moved = []

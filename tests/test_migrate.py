@@ -82,3 +82,21 @@ def test_resume_after_interruption(spark, scratch, monkeypatch):
     counts = {r.dt: r["count"] for r in migrated_rows(spark, tgt, days).groupBy("dt").count().collect()}
     assert counts == {r.dt: r["count"] for r in once.groupBy("dt").count().collect()}
     assert not storage.list_children(spark, f"{tgt}/{commit.STAGING}")
+
+
+def test_quarantine_then_migrate_clean_rows(spark, scratch):
+    from lakewright.plans.migrate import migrate_with_quarantine
+
+    src = scratch + "/legacy"
+    legacy(spark, src)
+    res = migrate_with_quarantine(spark, src, scratch + "/target", scratch + "/quarantine", Days(), casts=CASTS)
+    q = spark.read.parquet(scratch + "/quarantine")
+    reasons = sorted(((r.userid, tuple(r.reasons)) for r in q.collect()), key=lambda x: (x[0] or "", x[1]))
+    assert reasons == [
+        (None, ("callcost", "calltype", "userid")),
+        ("12.7", ("calltype",)),
+        ("12.7", ("calltype",)),
+        ("99999999999999999999", ("userid",)),
+    ]
+    migrated = spark.read.parquet(scratch + "/target")
+    assert migrated.count() + q.count() == 7 and res.days
