@@ -140,16 +140,19 @@ def migrate_with_quarantine(
     sessionid or userid is missing. Afterwards every selected day must have as many
     migrated plus quarantined rows as legacy rows.
     """
-    from lakewright.operators.calllog import split_quarantine
+    from lakewright.operators.calllog import rejection_reasons, split_quarantine
 
     present = sorted(d for d in list_ymd_partitions(spark, source) if days.contains(d))
     result = MigrationResult(target_root=target_root.rstrip("/"))
     if not present:
         return result
     legacy = widen(scan_ymd_partitions(spark, source, Days.listed(present)))
-    clean, rejected = split_quarantine(legacy, casts)
+    # Both branches read the same checked rows; keep them after the first pass.
+    tagged = legacy.withColumn("reasons", rejection_reasons(legacy, casts)).persist()
+    clean, rejected = split_quarantine(tagged.drop("reasons"), casts, reasons=F.col("reasons"), source=tagged)
     commit.replace_days(spark, rejected.drop(*YMD), quarantine_root, [])
     out = commit.replace_days(spark, to_change_log(clean, casts), result.target_root, [], table=table)
+    tagged.unpersist()
     result.days = out.committed
     sel = Days.listed(present)
     from lakewright.sources.partitions import scan_partitions
