@@ -37,3 +37,13 @@ def test_filters_pushed_and_no_python(spark, data_dir):
     assert "PushedFilters: [IsNotNull(hit_ts), GreaterThanOrEqual(hit_ts" in p
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
     assert "segments" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_report_aggregates_stay_hash_based(spark, data_dir):
+    from lakewright.operators import licenses
+
+    hits = spark.read.parquet(f"{data_dir}/sf0.001/web_hits.parquet")
+    snaps = spark.read.parquet(f"{data_dir}/sf0.001/account_licenses.parquet")
+    for df in (traffic.web_marketing_tracker(hits), traffic.gtm_deck(hits), traffic.report_summary(hits), licenses.mrr_usd_daily(snaps)):
+        p = plan(df)
+        assert "Expand" not in p and "SortAggregate" not in p and "NestedLoopJoin" not in p and "Cartesian" not in p
