@@ -69,3 +69,21 @@ def test_versioning_round_trip_on_catalog_table(spark, scratch):
     assert sorted(map(tuple, spark.table("ver_t").collect())) == before
     locs = {r.location for r in versioning.catalog_partitions(spark, "ver_t").collect()}
     assert not any("/ts=" in loc for loc in locs)
+
+
+def test_run_health_and_daily_growth(spark):
+    t = dt.datetime(2024, 1, 2, 6, 0)
+    # Made-up run log: a failure, a retry that finished, an _API alias, a day that wrote little.
+    rows = [
+        (1, "DB.T", D(2024, 1, 1), "p", "j", "FAILED", t, t, "boom\nstack", None),
+        (2, "DB.T", D(2024, 1, 1), "p", "j", "FINISHED", t + dt.timedelta(hours=2), t, None, 100),
+        (3, "db.t_api", D(2024, 1, 2), "p", "j", "FINISHED", t + dt.timedelta(days=1), t, None, 120),
+        (4, "DB.T", D(2024, 1, 3), "p", "j", "FINISHED", t + dt.timedelta(days=2), t, None, 40),
+    ]
+    runs = spark.createDataFrame(rows, RUNS)
+    health = {r.start_date: r for r in registry.job_run_health(runs).collect()}
+    d1 = health[D(2024, 1, 1)]
+    assert (d1.job, d1.runs, d1.finished, d1.failed, d1.last_failure) == ("DB.T", 2, 1, 1, "boom")
+    assert abs(d1.hours_to_finish - 8.0) < 1e-9
+    growth = {r.start_date: (r.rows, r.prev_week_avg, r.low) for r in registry.table_daily_growth(runs).collect()}
+    assert growth == {D(2024, 1, 1): (100, None, False), D(2024, 1, 2): (120, 100.0, False), D(2024, 1, 3): (40, 110.0, True)}
