@@ -33,12 +33,16 @@ def positions_within_groups(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    # A row id as the last key lets range partitioning split even a group of identical
+    # rows; the numbered result is checkpointed, so every later use sees the same ids.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col("_tie")]
     ranged = (
-        df.repartitionByRange(n, *keys)
+        tagged.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
+        .drop("_tie")
     )
     ranged = cut_lineage(ranged)
     blocks = ranged.groupBy("_pid", *groups).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -25,3 +25,12 @@ def test_running_sums_match_window(spark):
     w = Window.partitionBy("g").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.coalesce(F.sum("v").over(w), F.lit(0)).cast("bigint"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_identical_rows_of_a_hot_group_are_spread(spark):
+    rows = [("hot", 1)] * 4000 + [("cold", 2)] * 10
+    df = spark.createDataFrame(rows, "g string, a int")
+    got = positions_within_groups(df, ["g"], [F.col("a")], name="pos", partitions=8)
+    hot = sorted(r.pos for r in got.where("g = 'hot'").collect())
+    assert hot == list(range(4000))
+    assert sorted(r.pos for r in got.where("g = 'cold'").collect()) == list(range(10))
