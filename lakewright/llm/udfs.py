@@ -33,6 +33,15 @@ def with_fields(
     return out.select(*[column(c) for c in df.columns if c.lower() not in taken], *[F.col(f"{_RESULT}.{f}") for f in fields])
 
 
+def keep_where(docs: DataFrame, text: str, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs``, unchanged, for which ``condition`` holds on what ``judge`` adds.
+
+    ``judge`` gets the text as column ``text`` and no other, so no name can clash.
+    """
+    packed = docs.select(F.struct(*map(column, docs.columns)).alias("__row"), column(text).alias("text"))
+    return judge(packed).where(condition).select("__row.*")
+
+
 _worker_state: dict[str, object] = {}
 
 
