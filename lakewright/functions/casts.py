@@ -3,7 +3,7 @@
 Legacy logs store numbers as text. Migration keeps what reads as a number and turns
 everything else into null instead of failing a whole day:
 
-- integer targets: after trimming, an optional sign, digits and an optional fraction;
+- integer targets: after trimming white space, an optional sign, digits and an optional fraction;
   the fraction is truncated toward zero; out-of-range values are null;
 - double targets: the same plus an exponent, and ``NaN`` / ``Infinity`` in any case;
   a finite text that overflows to infinity is null.
@@ -18,9 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SPECIAL_DOUBLE_TEXT = r"^[+-]?(nan|infinity)$"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+SPECIAL_DOUBLE_TEXT = r"^[+-]?(nan|infinity)\z"
 
 TYPE_NAMES = {
     "bigint": T.LongType(),
@@ -41,13 +42,13 @@ def to_type(name_or_type) -> T.DataType:
 
 
 def lenient_integer(text: Column, target: T.DataType) -> Column:
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
     # After the shape check the whole part is everything before the '.', if any.
     return F.when(trimmed.rlike(INTEGER_TEXT), F.substring_index(trimmed, ".", 1).try_cast(target))
 
 
 def lenient_double(text: Column) -> Column:
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
     number = trimmed.try_cast(T.DoubleType())
     low = F.lower(trimmed)
     special = F.when(

@@ -141,9 +141,9 @@ def rollback_plan(journal: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def job_run_health(runs: DataFrame, message_chars: int = 200) -> DataFrame:
+def job_run_health(runs: DataFrame) -> DataFrame:
     """Per job (loose name) and data day: runs by status, the first finished start, hours
-    from the end of the data day to that start, and the head of the latest failure message.
+    from the end of the data day to that start, and the first line of the latest failure message.
 
     One grouped aggregate; the latest failure is picked with ``max_by`` on (start time,
     run id), so no window over a job's history is needed.
@@ -152,7 +152,7 @@ def job_run_health(runs: DataFrame, message_chars: int = 200) -> DataFrame:
     failed = status == "FAILED"
     first_ok = F.min(F.when(status == "FINISHED", F.col("job_start_time")))
     last_failure = F.max_by(
-        F.when(failed, F.substring(F.substring_index(F.col("message"), "\n", 1), 1, message_chars)),
+        F.when(failed, F.substring_index(F.col("message"), "\n", 1)),
         F.when(failed, F.struct(F.col("job_start_time"), F.col("etl_log_id"))),
     )
     out = runs.groupBy(run_job(F.col("job_type"), True).alias("job"), "start_date").agg(

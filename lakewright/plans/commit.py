@@ -7,7 +7,7 @@ days in one by one:
 1. the current ``dt=D`` directory (if any) is moved aside to ``_replaced/<run>/dt=D``;
 2. the staged ``dt=D`` directory is moved in, or, for a day that is replaced by nothing,
    an empty partition (a schema-only Parquet file) is put in its place;
-3. a marker ``_commits/dt=D`` records the day as committed, and the catalog learns the
+3. a marker ``_commits/<job>/dt=D`` records the day as committed, and the catalog learns the
    partition.
 
 Until step 2 the old data is untouched, and after it the old data stays recoverable in
@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright import storage
@@ -48,16 +49,20 @@ def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def stage(df: DataFrame, staging: str, by: str = "dt", max_files: int | None = None) -> None:
+def stage(df: DataFrame, staging: str, by: str = "dt", max_files: int | None = None, rebalance: bool = False) -> None:
     """Write ``df`` partitioned by ``by`` as Snappy Parquet into a new staging folder.
 
-    With ``max_files`` each day is spread over at most that many files, using a hash of
-    the row (deterministic, so a retried task writes the same rows). Without it, adaptive
-    execution rebalances so that a very large day becomes several tasks and files.
+    A row without a day fails the write, since no partition could hold it. With
+    ``max_files`` each day is spread over at most that many files, using a hash of the row
+    (deterministic, so a retried task writes the same rows). ``rebalance`` gathers the rows
+    of a day in few tasks first, a very large day in several; jobs whose tasks read one day
+    each don't need it.
     """
+    no_day = F.raise_error(F.lit(f"a row has no {by}, so no partition can hold it"))
+    df = df.withColumn(by, F.coalesce(F.col(by), no_day.cast(df.schema[by].dataType)))
+    if rebalance and not max_files:
+        df = df.hint("rebalance", by)
     if max_files:
-        from pyspark.sql import functions as F
-
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
         df = df.repartition(F.col(by), bucket)
     (
@@ -68,10 +73,10 @@ def stage(df: DataFrame, staging: str, by: str = "dt", max_files: int | None = N
     )
 
 
-def committed_days(spark: SparkSession, table_root: str) -> set[_dt.date]:
-    """Days recorded as committed under ``table_root``."""
+def committed_days(spark: SparkSession, table_root: str, job: str = "write") -> set[_dt.date]:
+    """Days that jobs of this name have committed under ``table_root``."""
     out = set()
-    for name in storage.list_children(spark, f"{table_root.rstrip('/')}/{COMMITS}", dirs_only=False):
+    for name in storage.list_children(spark, f"{table_root.rstrip('/')}/{COMMITS}/{job}", dirs_only=False):
         if name.startswith("dt="):
             out.add(_dt.date.fromisoformat(name[3:13]))
     return out
@@ -95,6 +100,7 @@ def swap_in(
     run_id: str,
     data_schema: T.StructType,
     table: str | None = None,
+    job: str = "write",
 ) -> CommitResult:
     """Swap every staged day, plus each of ``days``, into ``table_root`` (see module doc).
 
@@ -118,7 +124,7 @@ def swap_in(
         storage.rename(spark, dt_path(staging, day), live)
         storage.write_text(
             spark,
-            f"{root}/{COMMITS}/dt={day.isoformat()}",
+            f"{root}/{COMMITS}/{job}/dt={day.isoformat()}",
             json.dumps({"run": run_id, "dt": day.isoformat()}),
         )
         return day
@@ -167,6 +173,8 @@ def replace_days(
     max_files: int | None = None,
     run_id: str | None = None,
     check_counts: DataFrame | None = None,
+    rebalance: bool = False,
+    job: str = "write",
 ) -> CommitResult:
     """Stage ``df`` and swap in every day it has rows for, plus each of ``days``: a listed
     day without rows ends up empty. ``df`` must have a ``dt`` date column.
@@ -177,11 +185,11 @@ def replace_days(
     run_id = run_id or new_run_id()
     root = table_root.rstrip("/")
     staging = f"{root}/{STAGING}/{run_id}"
-    stage(df, staging, max_files=max_files)
+    stage(df, staging, max_files=max_files, rebalance=rebalance)
     if check_counts is not None:
         verify_staged_counts(spark, staging, check_counts)
     data_schema = T.StructType([f for f in df.schema.fields if f.name != "dt"])
-    result = swap_in(spark, root, staging, days, run_id, data_schema, table=table)
+    result = swap_in(spark, root, staging, days, run_id, data_schema, table=table, job=job)
     storage.remove_own(spark, staging)
     return result
 
@@ -191,8 +199,6 @@ class StagedCountMismatch(RuntimeError):
 
 
 def verify_staged_counts(spark: SparkSession, staging: str, expected: DataFrame) -> None:
-    from pyspark.sql import functions as F
-
     if not list_dt_partitions(spark, staging):
         staged = spark.createDataFrame([], "dt date, staged bigint")
     else:

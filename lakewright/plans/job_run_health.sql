@@ -2,7 +2,7 @@
 -- hours from the end of the data day to it, and the head of the latest failed run's message.
 WITH r AS (SELECT *, regexp_replace(upper(job_type), '_API$', '') AS job FROM etl_runs),
 last_fail AS (
-  SELECT job, start_date, substr(split_part(message, chr(10), 1), 1, 200) AS last_failure
+  SELECT job, start_date, split_part(message, chr(10), 1) AS last_failure
   FROM r WHERE status = 'FAILED'
   QUALIFY row_number() OVER (PARTITION BY job, start_date ORDER BY job_start_time DESC NULLS LAST, etl_log_id DESC) = 1
 )

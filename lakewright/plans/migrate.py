@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakewright import storage
 from lakewright.dates import Days, ymd_date
@@ -32,10 +33,10 @@ from lakewright.operators.columns import (
     ymd_to_dt,
 )
 from lakewright.plans import commit
-from lakewright.session import widen
-from lakewright.sources.partitions import list_dt_partitions, list_ymd_partitions, scan_ymd_partitions
+from lakewright.sources.partitions import list_dt_partitions, list_ymd_partitions, scan_partitions, scan_ymd_partitions, union_days
 
 ENVELOPE = ["operation", "ts_inserted_to_kafka", "ts_read_from_kafka"]
+JOB = "migration"
 YMD = ["year", "month", "day"]
 
 
@@ -82,18 +83,21 @@ def migrate_legacy_table(
     present = sorted(d for d in list_ymd_partitions(spark, source) if days.contains(d))
     result = MigrationResult(target_root=target_root.rstrip("/"))
     if resume:
-        done = commit.committed_days(spark, result.target_root)
+        done = commit.committed_days(spark, result.target_root, JOB)
         result.skipped = [d for d in present if d in done]
         present = [d for d in present if d not in done]
         result.set_aside = set_aside_staging(spark, result.target_root)
+        if table and result.skipped:  # the stopped run may not have come to registering them
+            rows = scan_partitions(spark, result.target_root, Days.listed(result.skipped[:1]))
+            commit.register_partitions(spark, table, result.target_root, result.skipped, rows.drop("dt").schema)
     batch = days_per_batch or max(len(present), 1)
     for i in range(0, len(present), batch):
         group = present[i : i + batch]
         legacy = scan_ymd_partitions(spark, source, Days.listed(group))
-        migrated = to_change_log(widen(legacy), casts)
+        migrated = to_change_log(legacy, casts)
         # Only days with rows are staged, so days whose legacy files are empty keep
         # whatever the target holds for them.
-        out = commit.replace_days(spark, migrated, result.target_root, [], table=table)
+        out = commit.replace_days(spark, migrated, result.target_root, [], table=table, job=JOB)
         result.days.extend(out.committed)
     return result
 
@@ -137,40 +141,37 @@ def migrate_with_quarantine(
     names of their failing columns, to a quarantine table partitioned by dt.
 
     A row is rejected when a cast column holds a value that does not cast, or its
-    sessionid or userid is missing. Afterwards every selected day must have as many
-    migrated plus quarantined rows as legacy rows.
+    sessionid or userid is missing. Nothing is swapped in unless every selected day has as
+    many migrated plus quarantined rows as legacy rows.
     """
-    from lakewright.operators.calllog import rejection_reasons, split_quarantine
+    from lakewright.operators.calllog import split_quarantine
 
     present = sorted(d for d in list_ymd_partitions(spark, source) if days.contains(d))
     result = MigrationResult(target_root=target_root.rstrip("/"))
     if not present:
         return result
-    legacy = widen(scan_ymd_partitions(spark, source, Days.listed(present)))
-    # Both branches read the same checked rows; keep them after the first pass.
-    tagged = legacy.withColumn("reasons", rejection_reasons(legacy, casts)).persist()
-    clean, rejected = split_quarantine(tagged.drop("reasons"), casts, reasons=F.col("reasons"), source=tagged)
-    commit.replace_days(spark, rejected.drop(*YMD), quarantine_root, [])
-    out = commit.replace_days(spark, to_change_log(clean, casts), result.target_root, [], table=table)
-    tagged.unpersist()
-    result.days = out.committed
-    sel = Days.listed(present)
-    from lakewright.sources.partitions import scan_partitions
-
-    def per_day(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("dt").agg(F.count(F.lit(1)).alias(name))
-
-    parts = [per_day(legacy_day(legacy), "legacy")]
-    for root, name in ((result.target_root, "migrated"), (quarantine_root, "quarantined")):
-        if list_dt_partitions(spark, root):
-            parts.append(per_day(scan_partitions(spark, root, sel), name))
-    check = parts[0]
-    for p in parts[1:]:
-        check = check.join(p, "dt", "full_outer")
-    got = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("migrated", "quarantined") if c in check.columns)
-    bad = check.where(F.coalesce(F.col("legacy"), F.lit(0)) != got).limit(1).collect()
+    legacy = scan_ymd_partitions(spark, source, Days.listed(present))
+    clean, rejected = split_quarantine(legacy, casts)
+    run = commit.new_run_id()
+    staged = []
+    for rows, root in ((to_change_log(clean, casts), result.target_root), (rejected.drop(*YMD), quarantine_root.rstrip("/"))):
+        staging = f"{root}/{commit.STAGING}/{run}"
+        commit.stage(rows, staging)
+        staged.append((root, staging, T.StructType([f for f in rows.schema.fields if f.name != "dt"])))
+    counts = [
+        scan_partitions(spark, staging, Days()).groupBy("dt").count()
+        for _, staging, _ in staged
+        if list_dt_partitions(spark, staging)
+    ]
+    counts.append(legacy_day(legacy).groupBy("dt").agg((-F.count(F.lit(1))).alias("count")))
+    bad = union_days(counts).groupBy("dt").agg(F.sum("count").alias("more")).where("more != 0").limit(1).collect()
     if bad:
-        raise CountMismatch(f"migrated and quarantined rows differ from legacy rows on {bad[0]['dt']}")
+        raise CountMismatch(f"migrated and quarantined rows differ from legacy rows on {bad[0]['dt']}; nothing was changed")
+    # All selected days are replaced in both tables, so a corrected day leaves no old rows.
+    for (root, staging, schema), name in zip(staged, (table, None), strict=True):
+        out = commit.swap_in(spark, root, staging, present, run, schema, table=name, job=JOB)
+        storage.remove_own(spark, staging)
+        result.days = result.days or out.committed
     return result
 
 
@@ -187,8 +188,6 @@ def set_aside_staging(spark: SparkSession, root: str) -> list[str]:
 
 def migrated_rows(spark: SparkSession, target_root: str, days: Days) -> DataFrame:
     """Read back the target rows of the selected days."""
-    from lakewright.sources.partitions import scan_partitions
-
     return scan_partitions(spark, target_root, days)
 
 

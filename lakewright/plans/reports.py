@@ -36,5 +36,5 @@ def load_report_runs(spark: SparkSession, folder: str, out: str | None = None) -
         "report",
         F.concat_ws(",", csv_line(F.col("run_id"), F.col("week")), values).alias("line"),
     )
-    write_lines(lines, f"{out}/reports", split_by=["report"])
+    write_lines(lines, f"{out}/reports", split_by=["report"], keep_others=True)
     return merged

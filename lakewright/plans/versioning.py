@@ -18,9 +18,6 @@ from lakewright.operators import registry as ops
 from lakewright.tables import read_table
 
 
-BROADCAST_MAX_DAYS = 100_000
-
-
 def registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "table_registry")
 
@@ -95,11 +92,15 @@ def apply_versioning(spark: SparkSession, table: str, journal: DataFrame, journa
     old = spark.table(table).where(F.col("dt").isin([s["dt"] for s in steps]))
     root = steps[0]["new_location"].rsplit("/dt=", 1)[0]
     staging = f"{root}/_staging/versioning-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    # One row per journalled day; broadcast only while that stays small.
-    versions = F.broadcast(versions) if len(steps) <= BROADCAST_MAX_DAYS else versions
     old.join(versions, "dt").write.option("compression", "snappy").partitionBy("dt", "ts").parquet(staging)
     for s in steps:
-        storage.rename(spark, f"{staging}/dt={s['dt'].isoformat()}/ts={s['version_ms']}", s["new_location"])
+        copied = f"{staging}/dt={s['dt'].isoformat()}/ts={s['version_ms']}"
+        if storage.exists(spark, s["new_location"]):  # left by a stopped attempt
+            storage.rename(spark, s["new_location"], f"{root}/_abandoned/{staging.rsplit('/', 1)[1]}/dt={s['dt'].isoformat()}")
+        if storage.exists(spark, copied):
+            storage.rename(spark, copied, s["new_location"])
+        else:  # the day has no rows
+            old.drop("dt").limit(0).coalesce(1).write.parquet(s["new_location"])
     journal.coalesce(1).write.mode("errorifexists").json(journal_path)
     for s in steps:
         spark.sql(

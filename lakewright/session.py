@@ -70,16 +70,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so later stages survive lost executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over all cores before CPU-heavy row work.
-
-    Only when the scan yields fewer partitions than the cluster has cores (a few large
-    files): then a round-robin repartition is cheap and lets every core work. On large
-    inputs the scan already has more splits than cores and nothing is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

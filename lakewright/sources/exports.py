@@ -50,14 +50,14 @@ def export_lines(chunks: DataFrame) -> DataFrame:
 def assemble_export_chunks(chunks: DataFrame) -> DataFrame:
     """Records of complete exports: the header line and an empty last line are dropped;
     each other line splits at ',' into the six fields (the comment keeps any further
-    commas); ``amount`` is a double or null."""
+    commas; fields that a short line lacks are null); ``amount`` is a double or null."""
     lines = export_lines(chunks)
     last = lines.groupBy("export_id").agg(F.max("line_index").alias("_last"))
     data = lines.join(last, "export_id").where(
         (F.col("line_index") >= 1) & ~((F.col("line_index") == F.col("_last")) & (F.col("text") == ""))
     )
     parts = F.split(F.col("text"), ",", len(EXPORT_FIELDS))
-    cols = [F.element_at(parts, i + 1).alias(name) for i, name in enumerate(EXPORT_FIELDS)]
+    cols = [F.get(parts, F.lit(i)).alias(name) for i, name in enumerate(EXPORT_FIELDS)]
     out = data.select("export_id", F.col("line_index").cast("bigint").alias("line_no"), *cols)
     return out.withColumn("amount", F.trim(F.col("amount")).try_cast("double"))
 

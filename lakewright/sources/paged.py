@@ -34,6 +34,10 @@ def _with_retries(call: Callable[[], str], retries: int, backoff: float) -> str:
     raise AssertionError("unreachable")
 
 
+class IncompletePages(RuntimeError):
+    """A request's pages could not be read to the end; no partial result is returned."""
+
+
 def read_paged(
     requests: DataFrame,
     fetch: Callable[[dict, int], str],
@@ -60,21 +64,27 @@ def read_paged(
             for req in pdf.to_dict("records"):
                 out = []
                 page = 0
-                while page < max_pages:
+                while True:
+                    if page >= max_pages:
+                        raise IncompletePages(f"{req[key]}: no last page within {max_pages} pages")
                     arg = page if paging == "number" else page * page_size
                     body = _with_retries(lambda: fetch(req, arg), retries, backoff)
                     out.append((req[key], page, body))
                     page += 1
                     try:
                         doc = json.loads(body)
-                    except ValueError:
-                        break
+                    except ValueError as exc:
+                        raise IncompletePages(f"{req[key]}: page {page - 1} is not valid JSON") from exc
                     if paging == "number":
-                        if not isinstance(doc, dict) or doc.get("lastPage", True):
+                        if not isinstance(doc, dict) or not isinstance(doc.get("lastPage"), bool):
+                            raise IncompletePages(f"{req[key]}: page {page - 1} doesn't say whether it is the last")
+                        if doc["lastPage"]:
                             break
                     else:
                         items = doc if isinstance(doc, list) else (doc.get("items") if isinstance(doc, dict) else None)
-                        if not isinstance(items, list) or len(items) < page_size:
+                        if not isinstance(items, list):
+                            raise IncompletePages(f"{req[key]}: page {page - 1} has no list of items")
+                        if len(items) < page_size:
                             break
                 # One request's pages at a time, so memory holds one drained request.
                 yield pd.DataFrame(out, columns=[key, "page", "body"])

@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakewright import storage
 from lakewright.dates import Days, ymd_date
 
+SCHEMA_THREADS = 16
+
 _DT_DIR = re.compile(r"^dt=(\d{4}-\d{2}-\d{2})$")
 
 
@@ -40,15 +45,18 @@ def list_dt_partitions(spark: SparkSession, root: str) -> list[_dt.date]:
     return sorted(days)
 
 
-def list_ymd_partitions(spark: SparkSession, root: str) -> dict[_dt.date, str]:
-    """Existing ``year=/month=/day=`` directories (numbers not zero-padded) by their date."""
-    out: dict[_dt.date, str] = {}
+def list_ymd_partitions(spark: SparkSession, root: str) -> dict[_dt.date, list[str]]:
+    """Existing ``year=/month=/day=`` directories by their date.
+
+    A date has several where one writer padded its numbers (``month=02``) and one did not.
+    """
+    out: dict[_dt.date, list[str]] = {}
     for path in _glob_dirs(spark, f"{root.rstrip('/')}/year=*/month=*/day=*"):
         m = re.search(r"year=(-?\d+)/month=(\d+)/day=(\d+)$", path)
         if not m:
             continue
         try:
-            out[_dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))] = path
+            out.setdefault(_dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))), []).append(path)
         except ValueError:
             continue
     return out
@@ -65,24 +73,42 @@ def is_catalog_table(spark: SparkSession, source: str) -> bool:
     return spark.catalog.tableExists(source)
 
 
+def read_by_schema(spark: SparkSession, root: str, paths: list[str], fmt: str = "parquet") -> list[DataFrame]:
+    """The given partition directories, read in one frame per distinct schema.
+
+    A table's days may differ in columns and types, so each day is read with the schema
+    of its own files. Only footers are read here.
+    """
+    name = resolve_format(fmt)
+
+    def frame(group: list[str], schema: T.StructType | None = None) -> DataFrame:
+        reader = spark.read.format(name).option("basePath", root).option("mergeSchema", "true")
+        return (reader.schema(schema) if schema is not None else reader).load(group)
+
+    with ThreadPoolExecutor(max_workers=SCHEMA_THREADS) as pool:
+        schemas = [*pool.map(lambda p: frame([p]).schema, paths)]
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, schema in zip(paths, schemas, strict=True):
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return [frame(group, schema) for schema, group in groups.values()]
+
+
+def union_days(frames: list[DataFrame]) -> DataFrame:
+    """All rows of ``frames``: a column that one lacks is null there, types are widened."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def _read_paths(spark: SparkSession, root: str, paths: list[str], fmt: str, schema=None) -> DataFrame | None:
     if not paths:
         return None
-    reader = spark.read.format(resolve_format(spark, fmt)).option("basePath", root)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(paths)
+        return spark.read.format(resolve_format(fmt)).option("basePath", root).schema(schema).load(paths)
+    return union_days(read_by_schema(spark, root, paths, fmt))
 
 
-def resolve_format(spark: SparkSession, fmt: str) -> str:
-    """Short format name, falling back to the Avro class name when ``avro`` is not registered."""
-    if fmt != "avro":
-        return fmt
-    try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
-        return "avro"
-    except Exception:
-        return "org.apache.spark.sql.avro.AvroFileFormat"
+def resolve_format(fmt: str) -> str:
+    """The name that the reader and writer know a format by; Avro goes by its class."""
+    return "org.apache.spark.sql.avro.AvroFileFormat" if fmt == "avro" else fmt
 
 
 def scan_partitions(spark: SparkSession, source: str, days: Days, fmt: str = "parquet", schema=None) -> DataFrame:
@@ -105,7 +131,7 @@ def scan_ymd_partitions(spark: SparkSession, source: str, days: Days, fmt: str =
     if is_catalog_table(spark, source):
         return spark.table(source).where(days.predicate(ymd_date(F.col("year"), F.col("month"), F.col("day"))))
     parts = list_ymd_partitions(spark, source)
-    paths = [p for d, p in sorted(parts.items()) if days.contains(d)]
+    paths = [p for d, found in sorted(parts.items()) if days.contains(d) for p in found]
     df = _read_paths(spark, source, paths, fmt)
     if df is None:
         return _empty_like(spark, source, fmt, None, ymd=parts)
@@ -116,13 +142,13 @@ def _empty_like(spark: SparkSession, root: str, fmt: str, schema, ymd=None) -> D
     """An empty frame with the table's schema (taken from one partition's footers)."""
     if schema is not None:
         return spark.createDataFrame([], schema)
-    some = list((ymd or {}).values())[:1]
+    some = next(iter((ymd or {}).values()), [])[:1]
     if not some:
         days = list_dt_partitions(spark, root)[:1]
         some = [dt_path(root, d) for d in days]
     if not some:
         raise FileNotFoundError(f"no partitions under {root}")
-    return spark.read.format(resolve_format(spark, fmt)).option("basePath", root).load(some).limit(0)
+    return spark.read.format(resolve_format(fmt)).option("basePath", root).load(some).limit(0)
 
 
 def scan_snapshot(spark: SparkSession, source: str, day, fields) -> DataFrame:

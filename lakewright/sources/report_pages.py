@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewright.session import cut_lineage
 from lakewright.functions.timefns import week_label_date
 
 PAGE_SCHEMA = T.StructType(
@@ -109,6 +110,12 @@ def _layout_width(report: F.Column) -> F.Column:
     return F.element_at(F.create_map(*entries), report)
 
 
+def _part_size(report: F.Column, part_no: F.Column) -> F.Column:
+    """How many metrics the fixed layouts give a part; null for reports and parts unknown to them."""
+    entries = [x for name, sizes in REPORT_LAYOUTS.items() for part, n in enumerate(sizes) for x in (F.lit(f"{name}#{part}"), F.lit(n))]
+    return F.element_at(F.create_map(*entries), F.concat(report, F.lit("#"), part_no.cast("string")))
+
+
 def merge_report_parts(flat: DataFrame) -> DataFrame:
     """One row per (run_id, week) with all parts' metrics in part and position order.
 
@@ -116,11 +123,7 @@ def merge_report_parts(flat: DataFrame) -> DataFrame:
     """
     width = max(sum(s) for s in REPORT_LAYOUTS.values())
     offset = _layout_offset(F.col("report"), F.col("part_no"))
-    sizes = {name: sizes for name, sizes in REPORT_LAYOUTS.items()}
-    part_size = F.element_at(
-        F.create_map(*[x for name, s in sizes.items() for p, n in enumerate(s) for x in (F.lit(f"{name}#{p}"), F.lit(n))]),
-        F.concat(F.col("report"), F.lit("#"), F.col("part_no").cast("string")),
-    )
+    part_size = _part_size(F.col("report"), F.col("part_no"))
     idx = (
         flat.where(F.col("week").isNotNull() & (F.col("position") < part_size))
         .withColumn("idx", offset + F.col("position"))
@@ -138,10 +141,14 @@ def merge_report_parts(flat: DataFrame) -> DataFrame:
 
 
 def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Runs to reject, with a reason: an invalid page body, or a part whose pages do not
-    run from 0 to totalPages - 1. Columns: run_id, reason."""
+    """Runs to reject, with a reason: an invalid page body, a part whose pages do not run
+    from 0 to totalPages - 1, or a report, part or metric that the layouts don't know.
+    Columns: run_id, reason."""
     parsed = parsed if parsed is not None else parse_pages(pages)
+    size = _part_size(F.col("report"), F.col("part_no"))
+    longer = F.exists("page.rows", lambda r: F.size(r["data"]) > size)
     per_part = parsed.groupBy("run_id", "part_no").agg(
+        F.count_if(size.isNull() | F.coalesce(longer, F.lit(False))).alias("unknown"),
         F.count_if(~F.col("valid")).alias("invalid"),
         F.count_distinct("page_no").alias("pages"),
         F.min("page_no").alias("first"),
@@ -151,6 +158,7 @@ def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFra
     )
     reason = (
         F.when(F.col("invalid") > 0, F.lit("invalid page body"))
+        .when(F.col("unknown") > 0, F.lit("not in the report's layout"))
         .when(
             ~(
                 (F.col("first") == 0)
@@ -168,8 +176,8 @@ def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFra
 
 def load_report_runs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged weekly rows of accepted runs, quarantined pages of rejected runs with a reason)."""
-    # Bodies are parsed once and kept: the page checks and the flattening both read them.
-    parsed = parse_pages(pages).persist()
+    # Bodies are parsed once: the page checks and the flattening both read them.
+    parsed = cut_lineage(parse_pages(pages))
     rejected = run_rejections(pages, parsed)
     accepted = parsed.join(rejected.select("run_id"), "run_id", "left_anti")
     merged = merge_report_parts(flatten_report_pages(pages, accepted))

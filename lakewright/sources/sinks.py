@@ -31,6 +31,7 @@ def write_delimited(
         writer_df = df
     w = (
         writer_df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("header", str(header).lower())
         .option("lineSep", "\r\n")
         .option("quoteAll", "false")
@@ -43,13 +44,18 @@ def write_delimited(
     w.csv(path)
 
 
-def write_lines(df: DataFrame, path: str, line: str = "line", split_by: Sequence[str] = ()) -> None:
-    """Replace a text export whose lines are already formatted (CRLF line ends)."""
+def write_lines(df: DataFrame, path: str, line: str = "line", split_by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Replace a text export whose lines are already formatted (CRLF line ends).
+
+    With ``keep_others`` only the folders that get rows are replaced; otherwise nothing of
+    the previous export stays.
+    """
     keep = [*split_by, line]
     src = df.select(*keep)
     if split_by:
         src = src.hint("rebalance", *split_by)
-    w = src.write.mode("overwrite").option("lineSep", "\r\n")
+    mode = "dynamic" if keep_others else "static"
+    w = src.write.mode("overwrite").option("partitionOverwriteMode", mode).option("lineSep", "\r\n")
     if split_by:
         w = w.partitionBy(*split_by)
     w.text(path)

@@ -37,7 +37,7 @@ def test_until_first_use_page_boundaries(spark):
 
 
 def test_filter_and_usage(spark):
-    ev = events(spark, uses_at=(5,)).unionByName(events(spark, table="hive:usf:other", n=20))
+    ev = events(spark, uses_at=(5,)).unionByName(events(spark, table="hive:archive:other", n=20))
     flat = audit.flatten_audit_events(ev)
     kept = audit.filter_audit_events(flat, "OPS", "2024-01-01", "2024-01-01 03:00", exclude_users=["u1*"])
     assert kept.where(F.col("username") == "u1").count() == 0 and kept.where(~F.col("resource").contains(":ops:")).count() == 0

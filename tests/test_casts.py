@@ -17,7 +17,7 @@ LIMITS = {"bigint": 2**63, "int": 2**31}
 def expected(text, target):
     if text is None:
         return None
-    t = text.strip(" ")
+    t = text.strip(" \t\n\x0b\x0c\r")
     if target == "double":
         low = t.lower()
         if re.fullmatch(r"[+-]?(nan|infinity)", low):
