@@ -10,17 +10,21 @@ also where a cut falls inside a very long word.
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
-from lakewright.llm.token_counts import load_tokenizer, tokenizer_file
+from lakewright.llm.token_counts import BYTE_LETTERS, load_tokenizer, tokenizer_file
 from lakewright.llm.udfs import column, once_per_worker, with_fields
 from lakewright.tables import read_table
 
@@ -29,36 +33,62 @@ PART_CHARS = 16_384
 WINDOW_CHARS = 64
 AGREEING_TOKENS = 4
 
+_RUNS = regex.compile(r"\p{L}+|\P{L}+")
+
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, first and last + 1 character of each
 
 
+class Encoded(dict):
+    """Encodings by text; a missing one is made by ``encode`` and kept while there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= CACHE_PIECES:
+            self.clear()
+        ids = self[text] = self.encode(text)
+        return ids
+
+
 class Codec:
     """Encodes short texts piece by piece and decodes ids with one vocabulary."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        self.pieces: dict[str, bytes] = {}
         self.strings = {i: s for s, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.joins_with_spaces = self.tokenizer.decoder is None
-        self.drops_spaces = self._ids("a b") == self._ids("a") + self._ids("b")
+        special = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
+        self.whole = re.compile("|".join(["['\u03a3]", *special]))  # a capital sigma has two small forms
+        # What this vocabulary's texts may be cut at without changing a token.
+        self.cuts_at_spaces = self._ids("a b") == self._ids("a") + self._ids("b")
+        self.cuts_at_marks = self._ids("..née..") == self._ids("..") + self._encode_run("née") + self._ids("..")
+        self.lowers = self._ids("Ab") == self._ids("ab")
+        self.runs = Encoded(self._encode_run)
+        self.pieces = Encoded(self._encode_piece)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_run(self, run: str) -> bytes:
+        """Letters alone are one pre-token as they stand, so the model takes their bytes directly."""
+        if run.isalpha():
+            letters = run.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters))
+        return self._ids(run)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Words with marks around them are many, their letters and marks apart are few."""
+        if self.cuts_at_marks and not self.whole.search(piece) and unicodedata.is_normalized("NFC", piece):
+            return b"".join(map(self.runs.__getitem__, _RUNS.findall(piece.lower() if self.lowers else piece)))
+        return self._ids(piece)
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if not self.drops_spaces:  # a token may hold the space before a word
+        if not self.cuts_at_spaces:  # a token may hold the space before a word
             return self._ids(text)
-        words = text.split(" ")
-        known = self.pieces
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > CACHE_PIECES:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.pieces.__getitem__, text.split(" ")))
 
     def decode(self, ids: bytes) -> str:
         numbers = np.frombuffer(ids, "<u4").tolist()

@@ -54,7 +54,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-_BYTE_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
 
 
 class PreTokenCounts(dict):
@@ -67,7 +67,7 @@ class PreTokenCounts(dict):
     def __missing__(self, pre_token: str) -> int:
         if len(self) >= CACHE_PIECES:
             self.clear()
-        n = self[pre_token] = len(self.model.tokenize(pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+        n = self[pre_token] = len(self.model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_LETTERS)))
         return n
 
 
