@@ -29,7 +29,7 @@ from lakewright.llm.udfs import column, once_per_worker, with_fields
 from lakewright.tables import read_table
 
 CACHE_PIECES = 400_000
-PART_CHARS = 16_384
+PART_CHARS = 65_536  # encoding this much takes one core about a tenth of a second
 WINDOW_CHARS = 64
 AGREEING_TOKENS = 4
 
@@ -199,11 +199,11 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", part_
     def encode_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [encode_part(codec().tokenizer, body, start) for body, start in zip(batch["body"], batch["start"], strict=True)]
-            yield batch.assign(**{name: [r[i].tobytes() for r in rows] for i, name in enumerate(("ids", "first", "last"))})
+            yield batch.assign(**{name: [r[i].astype("<u4").tobytes() for r in rows] for i, name in enumerate(("ids", "first", "last"))})
 
     def join_text(parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("start")
-        tokens = [tuple(np.frombuffer(x, np.int64) for x in row) for row in zip(parts["ids"], parts["first"], parts["last"], strict=True)]
+        tokens = [tuple(np.frombuffer(x, "<u4").astype(np.int64) for x in row) for row in zip(parts["ids"], parts["first"], parts["last"], strict=True)]
         body = "".join(parts["body"])
         ids = join_tree(codec().tokenizer, body, tokens, parts["start"].tolist())[0].astype("<u4").tobytes()
         return pd.DataFrame({"key": [parts["key"].iloc[0]], "token_ids": [ids], "decoded": [codec().decode(ids)]})
