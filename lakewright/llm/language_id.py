@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakewright.llm.learning import held_out
+from lakewright.llm.learning import held_out, thin_out
 from lakewright.llm.udfs import column, once_per_worker, with_fields
 from lakewright.tables import read_table
 
@@ -152,6 +152,7 @@ def sample_texts(labelled: DataFrame, language: str = "lang", text: str = "text"
     """Up to SAMPLE_TEXTS texts of each language, chosen by their hash."""
     rows = labelled.select(column(language).cast("string").alias("lang"), F.substring(column(text), 1, SAMPLE_CHARS).alias("text"))
     rows = rows.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    rows = thin_out(rows, F.col("text"), SAMPLE_TEXTS, "lang").distinct()  # copies teach nothing
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n")
     samples: dict[str, list[str]] = {}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.udfs import column
@@ -18,6 +18,20 @@ def held_out(doc: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(column(doc).cast("string")) % 3 == 1, F.lit(False))
 
 
+def thin_out(rows: DataFrame, key: Column, limit: int, by: str | None = None) -> DataFrame:
+    """A sample by the hash of ``key`` with about four times ``limit`` rows, per value of ``by``.
+
+    Groups of fewer rows stay whole. Picking exactly ``limit`` rows afterwards then costs
+    the same whatever the size of the table or of its largest group.
+    """
+    groups = [F.lit(0).alias("__group") if by is None else F.col(by).alias("__group")]
+    counts = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("__rows"))
+    keyed = rows.select("*", *groups)
+    share = F.lit(4.0 * limit) / F.col("__rows")
+    kept = keyed.join(counts, "__group").where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(2**40)) < share * F.lit(2.0**40))
+    return kept.drop("__group", "__rows")
+
+
 def _powers_to(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakewright.llm.learning import buckets, span_hashes, word_spans
+from lakewright.llm.learning import buckets, span_hashes, thin_out, word_spans
 from lakewright.llm.udfs import column, with_fields
 from lakewright.tables import read_table
 
@@ -212,7 +212,7 @@ def background_paragraphs(docs: DataFrame, text: str = "text") -> list[str]:
     """A bounded sample of the corpus's paragraphs, one per text, chosen by hash."""
     lines = docs.select(F.substring(column(text), 1, 2000).alias("text")).where("text IS NOT NULL")
     line = F.element_at(F.split("text", "\n"), -1)
-    chosen = lines.select(line.alias("line")).where("line != ''").orderBy(F.xxhash64("line"), "line").limit(BACKGROUND_PARAGRAPHS)
+    chosen = thin_out(lines.select(line.alias("line")).where("line != ''"), F.col("line"), BACKGROUND_PARAGRAPHS).distinct().orderBy(F.xxhash64("line"), "line").limit(BACKGROUND_PARAGRAPHS)
     return [r["line"] for r in chosen.collect()]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakewright.llm.learning import buckets, char_ngrams, held_out, span_hashes, word_spans
+from lakewright.llm.learning import buckets, char_ngrams, held_out, span_hashes, thin_out, word_spans
 from lakewright.llm.udfs import column, with_fields
 from lakewright.tables import read_table
 
@@ -94,7 +94,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str = "quality",
     """
     known = labels.where(column(label).isin(0, 1)).groupBy(column(doc).alias("doc")).agg(F.min(label).alias("label"), F.max(label).alias("other"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc"), "doc")
-    chosen = known.where("label = other AND doc IS NOT NULL").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    known = thin_out(known.where("label = other AND doc IS NOT NULL"), F.col("doc"), SAMPLE_TEXTS, "label")
+    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     texts = docs.select(column(doc).alias("doc"), F.substring(column(text), 1, SAMPLE_CHARS).alias("text"))
     rows = texts.join(F.broadcast(chosen.select("doc", "label")), "doc").where("text IS NOT NULL").dropDuplicates(["doc"]).orderBy("doc").collect()
     return [r["text"] for r in rows], [int(r["label"]) for r in rows]

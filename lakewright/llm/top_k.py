@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.llm import cover_tree
+from lakewright.llm.learning import thin_out
 from lakewright.llm.udfs import column
 from lakewright.session import cut_lineage
 from lakewright.tables import read_table
@@ -80,7 +81,7 @@ def nearest_rows(vectors: DataFrame, queries: Column, k: int = 5, row: str = "ve
     """
     rows = vectors.select(column(row).cast("long").alias("id"), whole_vectors(vectors, vector, scale).alias("vector"), F.coalesce(queries, F.lit(False)).alias("query"))
     rows = rows.where("id IS NOT NULL AND vector IS NOT NULL")
-    sample = rows.select("id", "vector").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(FLOOR_ROWS).collect()
+    sample = thin_out(rows.select("id", "vector"), F.col("id"), FLOOR_ROWS).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(FLOOR_ROWS).collect()
     floor = pickle.dumps([(r["id"], r["vector"]) for r in sample])
 
     asked = cut_lineage(_trees(rows.where("query").select("id", "vector").dropDuplicates(), floor, k).withColumn("block", F.monotonically_increasing_id()))

@@ -65,3 +65,9 @@ def test_held_out_accuracy(spark, data_dir, block, monkeypatch):
     held = [r for r in document_languages(spark, folder).collect() if r.held_out]
     assert len(held) > 200 and all(0 <= r.score <= 1 for r in held)
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) / len(held) >= 0.98
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [("xx", "same text")] * 500 + [("xx", f"text {chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(200)]
+    sample = language_id.sample_texts(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(sample["xx"]) == len(set(sample["xx"])) == language_id.SAMPLE_TEXTS
