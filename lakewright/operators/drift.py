@@ -373,6 +373,36 @@ def project_by_spec(rows: DataFrame, fields: DataFrame) -> DataFrame:
     return rows.select(*exprs)
 
 
+def project_rows_by_spec(rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """Source rows of all tables under the specs that read them: (env, table, row_id, fields).
+
+    ``rows`` holds each source row as an array ``cells`` of (name, value). ``fields`` lists,
+    in column order, every configured field's hive name, type and value: the text of the
+    source value cast to the type, or null where the field is disabled, absent or does not
+    cast. A row gives one result per spec object that reads its table, and none if there is
+    no such object or it has no fields.
+    """
+    entry = F.struct("column_order", "hive_name", F.lower("source_name").alias("source"), F.lower(F.trim("data_type")).alias("type"), "enabled")
+    objects = (
+        spec_field_inventory(specs, with_source=True)
+        .groupBy("env", "table", F.lower("source_table").alias("source_key"))
+        .agg(F.array_sort(F.collect_list(entry)).alias("spec"))
+    )
+    joined = rows.withColumn("source_key", F.lower("table_name")).join(objects, ["env", "source_key"])
+
+    def project(field: Column) -> Column:
+        cell = F.get(F.filter("cells", lambda c: F.lower(c["name"]) == field["source"]), F.lit(0))["value"]
+        value = F.when(field["type"].isin("bigint", "int"), F.when(field["type"] == "int", lenient_cast(cell, "int")).otherwise(lenient_cast(cell, "bigint")).cast("string"))
+        value = value.when(field["type"].isin("float", "double"), lenient_cast(cell, "double").cast("string"))
+        for name in ("timestamp", "boolean", "date"):
+            value = value.when(field["type"] == name, cell.try_cast(name).cast("string"))
+        return F.struct(
+            field["hive_name"].alias("name"), field["type"].alias("type"), F.when(field["enabled"], value.otherwise(cell)).alias("value")
+        )
+
+    return joined.select("env", "table", "row_id", F.transform("spec", project).alias("fields"))
+
+
 def spark_type(warehouse_type: str | None) -> str:
     """Spark type of a warehouse type name (varchar and long varchar are strings)."""
     t = (warehouse_type or "").strip().lower()

@@ -30,6 +30,10 @@ def expected_warehouse_types(spark: SparkSession, folder: str) -> DataFrame:
     return ops.expected_warehouse_types(catalog(spark, folder))
 
 
+def project_by_spec(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.project_rows_by_spec(read_table(spark, folder, "source_rows"), specs(spark, folder))
+
+
 def missing_source_fields(spark: SparkSession, folder: str) -> DataFrame:
     return ops.missing_source_fields(specs(spark, folder), catalog(spark, folder))
 
