@@ -82,17 +82,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or journal file atomically (write aside, then rename)."""
+    """Write a small marker or journal file atomically: aside first, then renamed over the old one."""
     fs, jpath = _fs(spark, path)
     _, jtmp = _fs(spark, path + ".inprogress")
     fs.mkdirs(jpath.getParent())
     out = fs.create(jtmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(jtmp, jpath):
-        raise OSError(f"could not write {path}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(jtmp), fs.makeQualified(jpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import types as T
 
+from lakewright import storage
 from lakewright.dates import Days
 from lakewright.functions.casts import lenient_cast
 from lakewright.operators.audit import FLAT_COLUMNS, filter_audit_events
@@ -144,3 +145,10 @@ def test_unknown_reports_are_quarantined(spark):
     merged, aside = load_report_runs(pages)
     assert [r.run_id for r in merged.collect()] == ["run-gtm_deck-1"]
     assert {r.run_id: r.reason for r in aside.collect()} == dict.fromkeys(["run-gtm_deck-2", "run-new_report-1"], "not in the report's layout")
+
+
+def test_marker_files_are_replaced_in_one_step(spark, scratch):
+    for text in ("first", "second"):
+        storage.write_text(spark, f"{scratch}/marks/high", text)
+        assert storage.read_text(spark, f"{scratch}/marks/high") == text
+    assert storage.list_children(spark, f"{scratch}/marks", dirs_only=False) == ["high"]
