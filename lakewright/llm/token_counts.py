@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
-from lakewright.llm.udfs import column, once_per_worker, with_fields
+from lakewright.llm.udfs import bound_batches, column, once_per_worker, with_fields
 from lakewright.tables import read_table
 
 FREQUENT_PIECES = 20_000
@@ -119,6 +119,7 @@ def frequent_pieces(docs: DataFrame, text: Column, limit: int = FREQUENT_PIECES)
         top = {p: n for p, n in used.items() if p and n > max(1, total // 50_000)}
         yield pa.RecordBatch.from_arrays([pa.array(top.keys(), pa.string()), pa.array(top.values(), pa.int64())], ["piece", "n"])
 
+    bound_batches(docs.sparkSession)
     counts = docs.select(text.alias("text")).mapInArrow(summaries, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     return [r["piece"] for r in counts.orderBy(F.desc("n"), "piece").limit(limit).collect()]
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BATCH_ROWS = 1_000
 _RESULT = "__lakewright_result"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def column(name: str) -> Column:
@@ -17,6 +19,15 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python at most 1,000 rows at a time in this session, since texts may be long.
+
+    A smaller number that the session already has stays.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def with_fields(
     df: DataFrame, inputs: list[Column], schema: str, function: Callable[[Iterator], Iterator[pd.DataFrame]]
 ) -> DataFrame:
@@ -25,6 +36,7 @@ def with_fields(
     Only the inputs travel to Python. Fields replace columns of the same name. The
     function counts as non-deterministic so that a later filter never runs it twice.
     """
+    bound_batches(df.sparkSession)
     fields = StructType.fromDDL(schema).fieldNames()
     udf = F.pandas_udf(function, schema).asNondeterministic()
     taken = {f.lower() for f in fields}
