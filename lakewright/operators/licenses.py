@@ -43,16 +43,13 @@ def partition_coverage(spark: SparkSession, days: Days, row_counts: DataFrame, p
 def current_rows(snapshots: DataFrame, key: str = "licenseid", day: str = "dt", seen: str = "last_seen") -> DataFrame:
     """Each key's row from the latest day it appears on, plus that day as ``seen``.
 
-    One aggregation with ``max_by``: partial results combine map-side, so there is no
-    window over a key's whole history. Repeated rows of a day are identical copies, so
-    whichever is taken is the same row.
+    The latest days come from two columns; whole rows are then read for those days only.
+    Repeated rows of a day are identical copies, so whichever is kept is the same row.
     """
     others = [c for c in snapshots.columns if c not in (key, day)]
-    latest = snapshots.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(day)).alias("row"),
-        F.max(day).alias(seen),
-    )
-    return latest.select(key, *[F.col(f"row.{c}").alias(c) for c in others], seen)
+    latest = snapshots.groupBy(F.col(key).alias("_key")).agg(F.max(day).alias(seen))
+    newest = snapshots.join(latest, F.col(key).eqNullSafe(F.col("_key")) & F.col(day).eqNullSafe(F.col(seen)))
+    return newest.select(key, *others, seen).dropDuplicates([key])
 
 
 def mrr_usd_daily(snapshots: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ Weeks start on Sunday. Hits may be delivered twice (same ``hit_id``, identical r
 page views count distinct hit ids and visitors count distinct visitor ids.
 
 Segmented reports would need one distinct count per (metric, segment), which Spark
-evaluates by copying every row once per distinct aggregate. Instead the hits are reduced
-in two grouped steps: first to one row per (week, visitor, hit) with a flag per segment
-(this removes duplicate deliveries), then to one row per (week, visitor) with the OR of
-the flags and the number of page-view hits per segment. The weekly metrics are then sums.
-Each step combines map-side, so one very frequent visitor (a crawler) never reaches the
-shuffle as more than one partial row per task.
+evaluates by copying every row once per distinct aggregate. Instead visitor metrics come
+from one row per (week, visitor) with a flag per segment, which repeated deliveries cannot
+change, and page views from one row per (week, page-view hit). The weekly metrics are sums
+of these flags. Both steps combine map-side, so a very frequent visitor (a crawler) never
+reaches the shuffle as more than one partial row per task and week.
 """
 
 from __future__ import annotations
@@ -57,34 +56,37 @@ def filter_segments(hits: DataFrame, segments: Sequence[str], start=None, as_of=
 
 @dataclass(frozen=True)
 class Metric:
-    """A weekly metric: distinct visitors or distinct page-view hits among hits matching ``when``."""
+    """A weekly metric over the hits matching ``when``: distinct visitors, distinct page-view
+    hits, or (kind "seen") whether there is any such hit, as a number above 0."""
 
     name: str
-    kind: str  # "visitors" or "page_views"
+    kind: str  # "visitors", "page_views" or "seen"
     when: Column | None = None
 
 
 def weekly_metrics(hits: DataFrame, metrics: Sequence[Metric], ordered: bool = True) -> DataFrame:
     """One row per week with any hit, one column per metric, in the given order; rows are
-    sorted by week unless ``ordered`` is false (for intermediate results)."""
-    cond = [F.coalesce(m.when, F.lit(False)) if m.when is not None else F.lit(True) for m in metrics]
-    pv = F.coalesce(F.col("is_page_view"), F.lit(False))
-    per_hit = with_week(hits).groupBy("week", "visitor_id", "hit_id").agg(
-        *[F.max(c).alias(f"m{i}") for i, c in enumerate(cond)],
-        F.max(pv).alias("pv"),
-    )
-    per_visitor_aggs = []
-    for i, m in enumerate(metrics):
-        if m.kind == "visitors":
-            per_visitor_aggs.append(F.max(F.col(f"m{i}")).cast("int").alias(f"m{i}"))
-        elif m.kind == "page_views":
-            per_visitor_aggs.append(F.count_if(F.col(f"m{i}") & F.col("pv")).alias(f"m{i}"))
-        else:
-            raise ValueError(f"unknown metric kind {m.kind!r}")
-    per_visitor = per_hit.groupBy("week", "visitor_id").agg(*per_visitor_aggs)
-    weekly = per_visitor.groupBy("week").agg(
-        *[F.sum(f"m{i}").cast("bigint").alias(m.name) for i, m in enumerate(metrics)]
-    )
+    sorted by week unless ``ordered`` is false (for intermediate results). A hit without a
+    visitor counts for no visitor metric."""
+    unknown = {m.kind for m in metrics} - {"visitors", "page_views", "seen"}
+    if unknown:
+        raise ValueError(f"unknown metric kinds {sorted(unknown)}")
+
+    def flagged(rows: DataFrame, key: str, wanted: list[Metric]) -> DataFrame:
+        flags = [F.max(F.lit(True) if m.when is None else F.coalesce(m.when, F.lit(False))).alias(m.name) for m in wanted]
+        per_key = rows.groupBy("week", key).agg(*flags)
+        known = F.col(key).isNotNull()
+        return per_key.groupBy("week").agg(
+            *[F.count_if(F.col(m.name) if m.kind == "seen" else F.col(m.name) & known).alias(m.name) for m in wanted]
+        )
+
+    weeks = with_week(hits)
+    views = [m for m in metrics if m.kind == "page_views"]
+    weekly = flagged(weeks, "visitor_id", [m for m in metrics if m.kind != "page_views"])
+    if views:
+        both = weekly.unionByName(flagged(weeks.where("is_page_view"), "hit_id", views), allowMissingColumns=True)
+        weekly = both.groupBy("week").agg(*[F.coalesce(F.sum(m.name), F.lit(0)).alias(m.name) for m in metrics])
+    weekly = weekly.select("week", *[m.name for m in metrics])
     return weekly.orderBy("week") if ordered else weekly
 
 
@@ -116,7 +118,7 @@ def gtm_deck(hits: DataFrame, part_segments=(("a", "seg_global_net"), ("b", "seg
     metrics: list[Metric] = []
     for prefix, seg in part_segments:
         metrics += segment_part_metrics(prefix, seg)
-    presence = [Metric(f"_{p}_hits", "visitors", has_all_segments(F.col("segments"), [s])) for p, s in part_segments]
+    presence = [Metric(f"_{p}_hits", "seen", has_all_segments(F.col("segments"), [s])) for p, s in part_segments]
     weekly = weekly_metrics(hits, metrics + presence, ordered=False)
     cols = [F.col("week")]
     for prefix, _ in part_segments:

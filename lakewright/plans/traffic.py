@@ -42,15 +42,20 @@ def approx_weekly_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_weekly_visitors(read_table(spark, folder, "web_hits"))
 
 
+def written_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as a CRLF comma-separated file without header and read that file back,
+    so that the hits are only read once."""
+    write_delimited(report, path, header=False, single_file=True)
+    return report.sparkSession.read.schema(report.schema).csv(path)
+
+
 def gtm_deck_report(spark: SparkSession, folder: str, start=None, as_of=None, out: str | None = None) -> DataFrame:
     """The 14-metric deck, also written as a CRLF comma-separated file without header."""
     report = ops.gtm_deck(hits(spark, folder, start, as_of))
-    write_delimited(report, out or work_dir(spark, "gtm-deck"), header=False, single_file=True)
-    return report
+    return written_report(report, out or work_dir(spark, "gtm-deck"))
 
 
 def web_marketing_tracker_report(spark: SparkSession, folder: str, start=None, as_of=None, out: str | None = None) -> DataFrame:
     """The 16-metric tracker, also written as a CRLF comma-separated file without header."""
     report = ops.web_marketing_tracker(hits(spark, folder, start, as_of))
-    write_delimited(report, out or work_dir(spark, "web-marketing-tracker"), header=False, single_file=True)
-    return report
+    return written_report(report, out or work_dir(spark, "web-marketing-tracker"))
