@@ -130,6 +130,19 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return met.mapInArrow(linked, "a long, b long").where("a != b").distinct()
 
 
+def _components(docs: DataFrame, doc: str, text: str, shingle: int) -> DataFrame:
+    """Per row of ``docs``: doc, fingerprint, component_id and root, the fingerprint that only
+    this component has. Components without an id, or with the same one, differ in root."""
+    signed = cut_lineage(with_fingerprints(docs.select(column(doc).alias("doc"), column(text).alias("text")), shingle=shingle).drop("text"))
+    distinct = signed.groupBy("fingerprint").agg(F.min("doc").alias("least"))
+    roots = component_roots(link_fingerprints(distinct))
+    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+    grouped = cut_lineage(grouped.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
+    members = grouped.join(least, "root").select("fingerprint", "component_id", "root")
+    return signed.join(members, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs``: the id, its fingerprint (long) and component_id.
 
@@ -137,20 +150,16 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
     three differing bits, null where these have no id. Empty texts share fingerprint 0 and
     are linked like others. Repeated rows stay and share their component.
     """
-    signed = cut_lineage(with_fingerprints(docs.select(column(doc).alias("doc"), column(text).alias("text")), shingle=shingle).drop("text"))
-    distinct = signed.groupBy("fingerprint").agg(F.min("doc").alias("least"))
-    roots = component_roots(link_fingerprints(distinct))
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-    grouped = cut_lineage(grouped.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
-    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = grouped.join(least, "root").select("fingerprint", "component_id")
-    return signed.join(members, "fingerprint").select(F.col("doc").alias(doc), "fingerprint", "component_id")
+    return _components(docs, doc, text, shingle).select(F.col("doc").alias(doc), "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each component the smallest id stays."""
-    groups = near_duplicates(docs, doc, text, shingle)
-    kept = groups.where(F.col(doc).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("fingerprint").alias("fingerprint"))
+    """The rows of ``docs`` without near-duplicates: of each component the smallest id stays.
+
+    Every component keeps one row, also where it has no id or shares its id with another.
+    """
+    groups = _components(docs, doc, text, shingle)
+    kept = groups.where(F.col("doc").eqNullSafe(F.col("component_id"))).groupBy("root", "component_id").agg(F.min("fingerprint").alias("fingerprint"))
     key = F.struct(F.col("component_id").alias("id"), F.col("fingerprint").alias("print"))
     signed = with_fingerprints(docs, text, shingle, "__print")
     signed = signed.withColumn("__key", F.struct(column(doc).alias("id"), F.col("__print").alias("print")))

@@ -81,6 +81,12 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == keep_one_of_each(docs.limit(0)).collect() == []
 
 
+def test_unrelated_texts_without_or_with_the_same_id_all_stay(spark):
+    rows = [(None, "one two three"), (None, "one two three"), (None, "four five six"), (None, "red green blue"), (4, "up and down"), (4, "left or right")]  # made up
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows), key=str)
+
+
 def test_documents_of_the_test_tables(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = sorted((r.doc_id, plain_fingerprint(r.text or "")) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
