@@ -76,8 +76,8 @@ def nearest_rows(vectors: DataFrame, queries: Column, k: int = 5, row: str = "ve
     smaller id, and fewer rows are returned where there are fewer. Components are scaled and
     rounded down to whole numbers. Rows with a null id, a null vector or a component that is
     null or not finite take no part. Only vectors of equal length meet. Rows that share an
-    id never meet, a repeated row is listed once, and a repeated query is one query. Scores
-    are exact up to 2^53.
+    id never meet, a repeated row is listed once, and a repeated query is one query. Rows of
+    one id with different vectors are each listed. Scores are exact up to 2^53.
     """
     rows = vectors.select(column(row).cast("long").alias("id"), whole_vectors(vectors, vector, scale).alias("vector"), F.coalesce(queries, F.lit(False)).alias("query"))
     rows = rows.where("id IS NOT NULL AND vector IS NOT NULL")
@@ -85,7 +85,8 @@ def nearest_rows(vectors: DataFrame, queries: Column, k: int = 5, row: str = "ve
     floor = pickle.dumps([(r["id"], r["vector"]) for r in sample])
 
     asked = cut_lineage(_trees(rows.where("query").select("id", "vector").dropDuplicates(), floor, k).withColumn("block", F.monotonically_increasing_id()))
-    indexed = cut_lineage(_trees(rows.select("id", "vector")))
+    # Copies go before the search: there they would take places among the k best of a block.
+    indexed = cut_lineage(_trees(rows.select("id", "vector").dropDuplicates()))
     # A stated set of queries against all rows, block by block: each tree of rows goes once
     # to each block of queries of the same vector length.
     numbers = asked.groupBy("length").agg(F.collect_list("block").alias("blocks"))
@@ -101,7 +102,7 @@ def nearest_rows(vectors: DataFrame, queries: Column, k: int = 5, row: str = "ve
                 at, column_ = np.nonzero(best.scores > -np.inf)
                 yield pd.DataFrame({"query_id": wanted.ids[at], "id": best.ids[at, column_], "score": best.scores[at, column_].astype(np.int64)})
 
-    found = pairs.select("tree", "asked").mapInPandas(search, "query_id long, id long, score long").distinct()
+    found = pairs.select("tree", "asked").mapInPandas(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(row), "score")

@@ -42,6 +42,18 @@ def test_ties_copies_and_odd_rows(spark, monkeypatch):
     assert result(nearest_rows(df.limit(0), F.lit(True))) == []
 
 
+def test_copies_in_one_block_take_no_places(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    df = spark.createDataFrame(rows + [rows[11]] * 9, "vec_id long, embedding array<double>").coalesce(1)
+    assert result(nearest_rows(df, F.col("vec_id") < 3)) == brute_force(rows, lambda i: i < 3, 5)
+
+
+def test_vectors_of_one_id_are_each_listed(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, float(i)]) for i in range(3)] + [(2, [5.0, 0.0]), (3, [4.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert [r.vec_id for r in nearest_rows(df, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 1, 1, 2, 3]
+
+
 def test_embeddings_of_the_test_tables(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
