@@ -151,8 +151,8 @@ class Parser:
 def sample_texts(labelled: DataFrame, language: str = "lang", text: str = "text") -> dict[str, list[str]]:
     """Up to SAMPLE_TEXTS texts of each language, chosen by their hash."""
     rows = labelled.select(column(language).cast("string").alias("lang"), F.substring(column(text), 1, SAMPLE_CHARS).alias("text"))
-    rows = rows.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    rows = thin_out(rows, F.col("text"), SAMPLE_TEXTS, "lang").distinct()  # copies teach nothing
+    rows = rows.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).distinct()  # copies teach nothing
+    rows = thin_out(rows, F.col("text"), SAMPLE_TEXTS, "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n")
     samples: dict[str, list[str]] = {}

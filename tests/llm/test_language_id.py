@@ -71,3 +71,8 @@ def test_copies_do_not_fill_the_sample(spark):
     rows = [("xx", "same text")] * 500 + [("xx", f"text {chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(200)]
     sample = language_id.sample_texts(spark.createDataFrame(rows, "lang string, text string"))
     assert len(sample["xx"]) == len(set(sample["xx"])) == language_id.SAMPLE_TEXTS
+
+
+def test_few_texts_with_many_copies_are_all_learnt(spark):
+    texts = spark.range(20_000).selectExpr("'xx' AS lang", "concat('text ', chr(97 + id % 20)) AS text")
+    assert sorted(language_id.sample_texts(texts)["xx"]) == [f"text {chr(97 + i)}" for i in range(20)]
