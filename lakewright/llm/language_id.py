@@ -2,14 +2,14 @@
 
 For each language, a suffix automaton of a sample of its text is built. A new text is cut
 from left to right into the longest phrases that occur in the sample; the language whose
-sample needs the fewest phrases wins. All automata share one transition table, so a task
-steps through thousands of text blocks and all languages at once.
+sample needs the fewest phrases wins. Texts are read as UTF-8 bytes, so every letter of
+every script counts. All automata share one transition table, so a task steps through
+thousands of text blocks and all languages at once.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,10 +25,10 @@ from lakewright.tables import read_table
 
 SAMPLE_TEXTS = 48  # per language, each cut to SAMPLE_CHARS: the bound of what is learnt from
 SAMPLE_CHARS = 300
-ALPHABET = 62
-BLOCK = 1024
+BLOCK = 1024  # bytes
 UNKNOWN = "und"
 _STEP_CHARS = 16_000_000
+_FILL = 0  # the byte that fills up blocks; no letter has it
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,12 @@ class LanguageModel:
     """Transition table of the automata of all languages.
 
     A state is the offset of its row. An entry is the next state, or the complement of the
-    state in which a new phrase starts. Two columns follow the alphabet: one for letters
-    outside it and one that changes nothing, for marks, digits and the rest of a block.
+    state in which a new phrase starts. A language has one column for each byte of its
+    sample, one for all other bytes and one that changes nothing, for the rest of a block.
     """
 
     languages: list[str]
-    alphabet: str
+    columns: np.ndarray  # by language and byte
     table: np.ndarray
     starts: np.ndarray
 
@@ -83,27 +83,42 @@ def _fold(text: str) -> str:
 
 def fit_model(samples: dict[str, list[str]]) -> LanguageModel:
     """Build the automata from sample texts by language."""
-    texts = {k: " ".join(map(_fold, v)) for k, v in sorted(samples.items())}
-    used = Counter(c for t in texts.values() for c in t)
-    alphabet = "".join(c for c, _ in sorted(used.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET])
-    code, other, width = {c: i for i, c in enumerate(alphabet)}, len(alphabet), len(alphabet) + 2
+    texts = {k: " ".join(map(_fold, v)).encode() for k, v in sorted(samples.items())}
+    columns = np.zeros((len(texts), 256), np.uint8)
     tables, starts, base = [], [], 0
-    for text in texts.values():
-        edges = suffix_automaton([code.get(c, other) for c in text])
+    for own, text in zip(columns, texts.values(), strict=True):
+        data = np.frombuffer(text, np.uint8)
+        used = np.unique(data)
+        other, width = len(used), len(used) + 2
+        own[:] = other
+        own[used] = np.arange(other)
+        own[_FILL] = other + 1
+        edges = suffix_automaton(own[data].tolist())
         start = len(edges)  # where no phrase is open
         table = np.full((start + 1, width), -1, np.int64)
         for state, out in enumerate(edges):
             for c, after in out.items():
                 table[state, c] = after
-        table[:, other] = -1
         restart = np.where(table[0] >= 0, table[0], start)
-        table = np.where(table >= 0, (table + base) * width, ~((restart + base) * width))
-        table[:, -1] = (np.arange(start + 1) + base) * width
-        tables.append(table.astype(np.int32))
-        starts.append((start + base) * width)
-        base += start + 1
-    flat = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-    return LanguageModel([*texts], alphabet, flat, np.array(starts, np.int32))
+        table = np.where(table >= 0, table * width + base, ~(restart * width + base))
+        table[:, -1] = np.arange(start + 1) * width + base
+        tables.append(table.astype(np.int32).ravel())
+        starts.append(start * width + base)
+        base += table.size
+    flat = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+    return LanguageModel([*texts], columns, flat, np.array(starts, np.int32))
+
+
+def _folded_letters() -> np.ndarray:
+    """By code point: the letter in lower case, a space for white space, 0 for what tells no language."""
+    folded = np.zeros(0x110000, "<u4")
+    for i in range(0x110000):
+        c = chr(i)
+        if c.isalpha():
+            folded[i] = ord(c.lower()[0])
+        elif c.isspace():
+            folded[i] = 32
+    return folded
 
 
 class Parser:
@@ -111,27 +126,24 @@ class Parser:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        other, self.fill = len(model.alphabet), len(model.alphabet) + 1
-        letters = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-        self.codes = np.where(letters, other, self.fill).astype(np.uint8)
-        for i, c in enumerate(model.alphabet):
-            self.codes[[ord(x) for x in {c, c.upper()} if len(x) == 1]] = i
-        if " " in model.alphabet:
-            self.codes[[9, 10, 11, 12, 13]] = model.alphabet.index(" ")
+        self.folded = _folded_letters()
+
+    def _bytes(self, text: str) -> np.ndarray:
+        letters = self.folded[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+        return np.frombuffer(letters[letters > 0].tobytes().decode("utf-32-le").encode(), np.uint8)
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """One row per text, one column per language; texts are parsed in blocks."""
-        sizes = np.array([len(t) for t in texts])
-        rows = -(-sizes // BLOCK)
-        blocks = np.full(int(rows.sum()) * BLOCK, self.fill, np.uint8)
+        parts = [self._bytes(t) for t in texts]
+        rows = -(-np.array([len(p) for p in parts]) // BLOCK)
+        blocks = np.full(int(rows.sum()) * BLOCK, _FILL, np.uint8)
         starts = (np.cumsum(rows) - rows) * BLOCK
-        for text, at in zip(texts, starts.tolist(), strict=True):
-            blocks[at : at + len(text)] = self.codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-        columns = np.ascontiguousarray(blocks.reshape(-1, BLOCK).T)
-        states = np.repeat(self.model.starts[:, None], columns.shape[1], 1)
+        for part, at in zip(parts, starts.tolist(), strict=True):
+            blocks[at : at + len(part)] = part
+        states = np.repeat(self.model.starts[:, None], int(rows.sum()), 1)
         counts = np.zeros(states.shape, np.int32)
-        for step in columns:
-            after = self.model.table[states + step]
+        for step in np.ascontiguousarray(blocks.reshape(-1, BLOCK).T):
+            after = self.model.table[states + self.model.columns[:, step]]
             broken = after >> 31
             counts -= broken
             states = after ^ broken

@@ -45,6 +45,15 @@ def test_phrases_equal_brute_force():
         assert row == [longest_match_phrases(text, SAMPLES[k][0]) for k in ("xx", "yy")], text
 
 
+def test_scripts_with_many_letters():
+    # Made-up texts of 400 letters each, written in characters of one block.
+    han = {k: "".join(map(chr, range(first, first + 400))) for k, first in {"aa": 0x4E00, "bb": 0x6000, "cc": 0xAC00}.items()}
+    parser = Parser(fit_model({k: [v] for k, v in han.items()} | {"dd": ["abra cadabra"]}))
+    for i, text in enumerate(han.values()):
+        best, lead = parser.identify([text[300:340], text[390:]])
+        assert best.tolist() == [i, i] and min(lead) > 0.5
+
+
 # Made-up odd rows.
 ROWS = [(1, "ABRA!! abra", 0), (2, None, 0), (3, "", 0), (4, "12 %% 3", 0), (5, "tapa " * 30_000, 0), (5, "tapa", 0), (5, "tapa", 0)]
 
