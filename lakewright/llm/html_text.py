@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags. The first pass decides blocks by the element
 they stand in, their share of link text, their length and their share of function words.
-The second gives short or doubtful blocks the label of the nearest decided block.
+The second gives short or doubtful blocks the label of the nearest decided block. Where
+function words tell nothing, as in languages that are not listed, length decides.
 """
 
 from __future__ import annotations
@@ -68,6 +69,10 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
 
+# Characters of Chinese, Japanese and Korean, which say about as much as three letters.
+_WIDE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 @dataclass
 class Block:
     text: str
@@ -158,24 +163,43 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: whether a block belongs to the main text, or None if that is in doubt."""
+def _length(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * len(_WIDE.findall(text))
+
+
+def decide(block: Block, by_words: bool = True) -> bool | None:
+    """Whether a block belongs to the main text, or None if that is in doubt.
+
+    Without ``by_words`` a long block needs no function words.
+    """
     if block.outside:
         return False
     if block.link_chars > MAX_LINK_SHARE * len(block.text):
         return None if block.article else False
-    if len(block.text) < LONG_CHARS or block.heading:
+    if _length(block.text) < LONG_CHARS or block.heading:
         return None
+    if not by_words:
+        return True
     words = [w.strip(".,;:!?\"'()[]%$#&*").lower() for w in block.text.split()]
     return True if sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words) else None
 
 
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """The decision on each block; by length alone if most long text lacks function words."""
+    labels, by_length = [decide(b) for b in blocks], [decide(b, by_words=False) for b in blocks]
+    return labels if 2 * _chars(blocks, labels) >= _chars(blocks, by_length) else by_length
+
+
+def _chars(blocks: list[Block], labels: list[bool | None]) -> int:
+    return sum(len(b.text) for b, label in zip(blocks, labels, strict=True) if label)
+
+
 def main_text(page: str) -> str:
     """The main text of a page, one line per block."""
     blocks = blocks_of(page)
     if any(b.article for b in blocks):  # a page that marks its article has its main text there
         blocks = [b for b in blocks if b.article]
-    labels = [decide(b) for b in blocks]
+    labels = first_pass(blocks)
     before, after = _nearest(blocks, labels, 1), _nearest(blocks, labels, -1)[::-1]
     kept = []
     for block, label, (back, last), (ahead, following) in zip(blocks, labels, before, after, strict=True):

@@ -26,6 +26,14 @@ def test_page_without_marks():
     assert main_text(PLAIN).split("\n") == ["A title", LONG, "Yes.", LONG]
 
 
+def test_page_in_a_language_without_listed_words():
+    russian = "Река в этом месте широкая, и старый мост построили жители города за одно лето, когда вода стояла низко."
+    chinese = "这条河在这里很宽，那座古老的石桥是镇上的居民在一个夏天里一起修建的，当时河水很浅。"
+    for text in (russian, chinese):
+        page = f'<div><a href=1>{text}</a></div><div>{text}</div><div>{text}</div><div class="cookie">{LONG}</div><div>©</div>'
+        assert main_text(page).split("\n") == [text, text]
+
+
 def test_page_inside_a_form_and_broken_markup():
     assert main_text(f"<form><main><p>{LONG}</main></form>") == LONG
     assert main_text(f'<article><p class="x>{LONG}</p><p>{LONG}') in (LONG, f"{LONG}\n{LONG}")
