@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -197,9 +197,14 @@ def _chars(blocks: list[Block], labels: list[bool | None]) -> int:
 def main_text(page: str) -> str:
     """The main text of a page, one line per block."""
     blocks = blocks_of(page)
-    if any(b.article for b in blocks):  # a page that marks its article has its main text there
-        blocks = [b for b in blocks if b.article]
     labels = first_pass(blocks)
+    if any(b.article for b in blocks):
+        inside = [bool(label and b.article) for b, label in zip(blocks, labels, strict=True)]
+        if 2 * _chars(blocks, inside) >= _chars(blocks, labels):  # the page marks its main text
+            blocks = [b for b in blocks if b.article]
+        else:  # it marks something else, such as teasers of other pages
+            blocks = [replace(b, article=0) for b in blocks]
+        labels = first_pass(blocks)
     before, after = _nearest(blocks, labels, 1), _nearest(blocks, labels, -1)[::-1]
     kept = []
     for block, label, (back, last), (ahead, following) in zip(blocks, labels, before, after, strict=True):

@@ -26,6 +26,12 @@ def test_page_without_marks():
     assert main_text(PLAIN).split("\n") == ["A title", LONG, "Yes.", LONG]
 
 
+def test_articles_that_are_only_teasers():
+    teaser = '<article><h3><a href="/x">Another story</a></h3><p><a href="/x">Read on</a></p></article>'
+    page = f"<body><h1>A title</h1><div>{LONG}</div><div>Yes.</div><div>{LONG}</div>{teaser * 3}</body>"
+    assert main_text(page).split("\n") == ["A title", LONG, "Yes.", LONG]
+
+
 def test_page_in_a_language_without_listed_words():
     russian = "Река в этом месте широкая, и старый мост построили жители города за одно лето, когда вода стояла низко."
     chinese = "这条河在这里很宽，那座古老的石桥是镇上的居民在一个夏天里一起修建的，当时河水很浅。"
