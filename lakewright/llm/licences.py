@@ -1,9 +1,10 @@
 """Finding licence statements in documents, paragraph by paragraph.
 
 A logistic regression over hashed word pairs and single words, trained on the wording of
-common licences, names the licence family of each paragraph or calls it unknown. Its
+common licences, names the licence family of overlapping windows of each paragraph or calls
+them unknown, so a statement counts the same however long the line around it is. Its
 probabilities are calibrated on wording kept from training. A named family counts only if
-the paragraph also shares enough word pairs with one of the family's templates.
+the words there also share enough word pairs with one of the family's templates.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.5
 BACKGROUND_PARAGRAPHS = 2000  # ordinary paragraphs that the unknown class is learnt from
 EPOCHS = 12
+WINDOWS = (24, 12, 6, 3)  # words, from the longest templates to the shortest
+_STEP_WORDS = 65_536
 UNKNOWN = "unknown"
 
 # How each family is usually declared, and the sentences that open or mark its text.
@@ -95,28 +98,49 @@ class LicenceModel:
     temperature: float
 
 
-def paragraph_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all words and word pairs, their paragraph, and the number of each paragraph.
-
-    A paragraph is a line that has a word; lines count from 0.
-    """
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case bytes of a text, first and last + 1 byte of each word, and its hash."""
     data = _LOWER[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
     starts, ends = word_spans(data, _WORD_BYTES)
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 3
-    words = span_hashes(data, starts, ends)
-    line = np.searchsorted(np.flatnonzero(data == 10), starts)
-    same = line[1:] == line[:-1]
-    pairs = (words[:-1] * np.uint64(31) + words[1:])[same]
-    numbers, paragraph = np.unique(line, return_inverse=True)
-    return buckets(np.concatenate([words, pairs]), BITS), np.concatenate([paragraph, paragraph[1:][same]]), numbers
+    return data, starts, ends, span_hashes(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * np.uint64(31) + words[1:]
+
 
+def features(text: str) -> np.ndarray:
+    """Buckets of all words and word pairs."""
+    words = _words(text)[3]
+    return buckets(np.concatenate([words, _pairs(words)]), BITS)
 
-def _odds(model: LicenceModel, found: np.ndarray, paragraph: np.ndarray, n: int) -> np.ndarray:
-    order = np.argsort(paragraph, kind="stable")
-    firsts = np.searchsorted(paragraph[order], np.arange(n))
-    sums = np.add.reduceat(model.weights[found[order]], firsts, axis=0)
-    return (sums / np.bincount(paragraph, minlength=n)[:, None] + model.bias) / model.temperature
+
+def _windows(model: LicenceModel, words: np.ndarray, line: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First and last + 1 word of the windows that look like a licence, and their chances.
+
+    Windows overlap by two thirds and stay inside a line; a shorter line is one window.
+    Longer windows come first.
+    """
+    ends = np.searchsorted(line, line, "right")
+    place, left = np.arange(len(line)) - np.searchsorted(line, line), ends - np.arange(len(line))
+    for at in range(0, len(words), _STEP_WORDS):
+        part = words[at : at + _STEP_WORDS + WINDOWS[0]]
+        single = model.weights[buckets(part, BITS)]
+        pair = np.zeros_like(single)
+        pair[:-1] = model.weights[buckets(_pairs(part), BITS)]
+        sums = np.zeros((len(part) + 1, single.shape[1]))
+        np.cumsum(single + pair, axis=0, dtype=np.float64, out=sums[1:])
+        for size in WINDOWS:
+            nth, rest = place[at : at + _STEP_WORDS], left[at : at + _STEP_WORDS]
+            # A line's last window ends with the line, so that its end is in a whole one.
+            first = at + np.flatnonzero((nth == 0) | (nth % (size // 3) == 0) & (rest > size) | (rest == size))
+            last = np.minimum(first + size, ends[first])
+            total = sums[last - at] - sums[first - at] - pair[last - at - 1]
+            odds = (total / (2 * (last - first) - 1)[:, None] + model.bias) / model.temperature
+            likely = odds.argmax(1) > 0
+            chances = _softmax(odds[likely])
+            sure = chances.max(1) >= MIN_PROBABILITY
+            yield first[likely][sure], last[likely][sure], chances[sure]
 
 
 def _softmax(odds: np.ndarray) -> np.ndarray:
@@ -155,7 +179,7 @@ def fit_model(background: list[str], seed: int = 11) -> LicenceModel:
                 cut = int(rng.integers(0, max(1, len(words) // 4)))
                 samples.append((number, " ".join(words[cut:] if len(words) > 8 else words)))
     samples = [samples[i] for i in rng.permutation(len(samples))]
-    rows = [(label, np.unique(paragraph_features(t.replace("\n", " "))[0], return_counts=True)) for label, t in samples]
+    rows = [(label, np.unique(features(t), return_counts=True)) for label, t in samples]
     rows = [(label, found, (n / n.sum()).astype(np.float32)) for label, (found, n) in rows if len(found)]
     weights, bias = np.zeros((2**BITS, len(families)), np.float32), np.zeros(len(families), np.float32)
     train, kept = [r for i, r in enumerate(rows) if i % 5], rows[::5]
@@ -173,19 +197,27 @@ def fit_model(background: list[str], seed: int = 11) -> LicenceModel:
 
 
 def find_licences(model: LicenceModel, text: str) -> list[dict]:
-    """The paragraphs of a text that declare a licence."""
-    found, paragraph, numbers = paragraph_features(text)
-    if not len(numbers):
-        return []
-    chances = _softmax(_odds(model, found, paragraph, len(numbers)))
-    out, lines = [], None
-    for i in np.flatnonzero((chances.argmax(1) > 0) & (chances.max(1) >= MIN_PROBABILITY)):
-        lines = lines or text.split("\n")
-        family = model.families[int(chances[i].argmax())]
-        alike = similarity(lines[numbers[i]], family)
-        if alike >= MIN_SIMILARITY:
-            out.append({"paragraph": int(numbers[i]), "family": family, "probability": float(chances[i].max()), "similarity": alike})
-    return out
+    """The paragraphs of a text that declare a licence, each with its best window.
+
+    A paragraph is a line; lines count from 0. Of the longest windows that are like a
+    template of their family, the one most like it counts.
+    """
+    data, starts, ends, words = _words(text)
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    best: dict[int, tuple] = {}
+    for firsts, lasts, chances in _windows(model, words, line):
+        for first, last, chance in zip(firsts.tolist(), lasts.tolist(), chances, strict=True):
+            number, family = int(line[first]), model.families[int(chance.argmax())]
+            # The words around tell whether the window cuts a template or only shares a phrase with it.
+            low = max(first - WINDOWS[0] // 2, int(np.searchsorted(line, number)))
+            high = min(last + WINDOWS[0] // 2, int(np.searchsorted(line, number, "right")))
+            alike = similarity(data[starts[low] : ends[high - 1]].tobytes().decode("utf-8", "replace"), family)
+            found = min(last - first, WINDOWS[0]), alike, float(chance.max()), family
+            # Half of a template may be a common phrase ("all rights"), unless it is the whole line.
+            like = alike > MIN_SIMILARITY or (alike == MIN_SIMILARITY and (low, high) == (first, last))
+            if like and found > best.get(number, ()):
+                best[number] = found
+    return [{"paragraph": n, "family": f, "probability": p, "similarity": s} for n, (_, s, p, f) in sorted(best.items())]
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:

@@ -28,6 +28,19 @@ def test_families_and_lookalikes(model):
     assert {t: next((f["family"] for f in find_licences(model, t)), None) for t in cases} == cases
 
 
+def test_statements_inside_long_lines(model):
+    plain = " ".join(ORDINARY)  # made up, some 230 words
+    for statement, family in {
+        "Released under the MIT License": "MIT",
+        "All rights reserved": "Reserved",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1": "LGPL",
+    }.items():
+        for text in (f"{plain} {statement}", f"{statement}. {plain}", f"{plain}. {statement}. {plain}"):
+            assert [(f["paragraph"], f["family"]) for f in find_licences(model, f"x\n{text}\n{plain}")] == [(1, family)]
+    assert find_licences(model, f"{plain} He sold all rights to the film in May. {plain}") == []
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, "k"), (2, "", "k"), (3, "\n\nReleased under the MIT License.\nx", "k"), (3, "\n\nReleased under the MIT License.\nx", "k")]
     rows += [(4, "plain words\n" * 20_000 + "Licensed under the Apache License, Version 2.0.", "k")]
