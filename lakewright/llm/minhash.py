@@ -86,63 +86,83 @@ def _with_sets(docs: DataFrame, text: str, shingle: int) -> DataFrame:
     return with_fields(docs, [data], "n_shingles long, set long, signature binary", describe)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among sorted rows of (turn, signature, set), and the rows at both ends.
+_FOUND = "turn int, key binary, root long, a long, b long, agree int"
 
-    Rows of the ends have no ``b``; they let the rows of two tasks that adjoin in the order
-    meet afterwards.
+
+def _found(rows: int, **columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
+    """A batch of the fields of ``_FOUND``; those not given are null."""
+    types = {"turn": pa.int32(), "key": pa.binary(), "root": pa.int64(), "a": pa.int64(), "b": pa.int64(), "agree": pa.int32()}
+    return pa.RecordBatch.from_arrays([pa.array(columns[f], t) if f in columns else pa.nulls(rows, t) for f, t in types.items()], [*types])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of different roots among sorted rows of (turn, key, set, root).
+
+    With ``best_only`` each row gives its most alike neighbour before and after it, else all.
+    The first and last rows come along without ``b``, so that the rows of two tasks that
+    adjoin in the order can meet afterwards.
     """
     share = percent / 100
     enough = SIGNATURE * share - _SLACK * np.sqrt(SIGNATURE * share * (1 - share))
-    schema = pa.schema([("turn", pa.int32()), ("key", pa.binary()), ("a", pa.int64()), ("b", pa.int64()), ("agree", pa.int32())])
-    kept, last = None, None
+    kept = None
 
-    def ends(turns: np.ndarray, keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-        blank = pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array(turns, pa.int32()), pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(sets), *blank], schema=schema)
+    def ends(rows: list[np.ndarray]) -> pa.RecordBatch:
+        turns, keys, sets, roots = rows
+        return _found(len(sets), turn=turns, key=[k.tobytes() for k in keys], root=roots, a=sets)
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        turns, sets = batch["turn"].to_numpy(), batch["set"].to_numpy()
         keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        rows = [batch["turn"].to_numpy(), keys, batch["set"].to_numpy(), batch["root"].to_numpy()]
         if kept is None:
-            yield ends(turns[:NEIGHBOURS], keys[:NEIGHBOURS], sets[:NEIGHBOURS])
+            yield ends([x[:NEIGHBOURS] for x in rows])
         else:
-            turns, keys, sets = (np.concatenate([k, x]) for k, x in zip(kept, (turns, keys, sets), strict=True))
+            rows = [np.concatenate([k, x]) for k, x in zip(kept, rows, strict=True)]
+        turns, keys, sets, roots = rows
         fresh = len(sets) - batch.num_rows
+        best = np.zeros((2, len(sets)), np.int64)  # after and before each row: agreement, then distance
         for shift in range(1, min(NEIGHBOURS + 1, len(sets))):
             agree = (keys[shift:] == keys[:-shift]).sum(1)
-            near = (agree >= enough) & (turns[shift:] == turns[:-shift])
+            near = (agree >= enough) & (turns[shift:] == turns[:-shift]) & (roots[shift:] != roots[:-shift])
             near[: max(0, fresh - shift)] = False  # both rows were in the batch before
             at = np.flatnonzero(near)
-            a, b = np.minimum(sets[at], sets[at + shift]), np.maximum(sets[at], sets[at + shift])
-            yield pa.RecordBatch.from_arrays([pa.array(turns[at], pa.int32()), pa.nulls(len(at), pa.binary()), pa.array(a), pa.array(b), pa.array(agree[at], pa.int32())], schema=schema)
-        kept = last = [x[-NEIGHBOURS:] for x in (turns, keys, sets)]
-    if last is not None:
-        yield ends(*last)
-
-
-def candidates(sets: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b, agree) of sets whose signatures stand close in some order and agree well.
-
-    ``sets`` has the distinct columns set and signature.
+            if best_only:
+                mark = agree[at] * 256 + (255 - shift)  # nearer rows win ties
+                best[0, at] = np.maximum(best[0, at], mark)
+                best[1, at + shift] = np.maximum(best[1, at + shift], mark)
+            elif len(at):
+                yield _found(len(at), a=sets[at], b=sets[at + shift], agree=agree[at])
+        for marks, way in zip(best, (1, -1), strict=True):
+            at = np.flatnonzero(marks)
+            if len(at):
+                yield _found(len(at), a=sets[at], b=sets[at + way * (255 - marks[at] % 256)], agree=marks[at] // 256)
+        kept = [x[-NEIGHBOURS:] for x in rows]
+    if kept is not None:
+        yield ends(kept)
+
+
+def candidates(sets: DataFrame, percent: int = SIMILARITY, best_only: bool = False) -> DataFrame:
+    """Pairs (a, b, agree), in both directions, whose signatures stand close in some order.
+
+    ``sets`` has the columns set, signature and root; sets of one root don't meet. With
+    ``best_only`` the pairs are only enough to find each set's most alike neighbour.
     """
     step = SIGNATURE // ORDERS
     turned = sets.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))).withColumn(
         "key", F.expr(f"concat(substring(signature, turn * {step} + 1), substring(signature, 1, turn * {step}))")
     )
     order = ["turn", "key", "set"]
-    schema = "turn int, key binary, a long, b long, agree int"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _neighbours(batches, percent)
+        yield from _neighbours(batches, percent, best_only)
 
-    found = cut_lineage(turned.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, schema))
+    found = cut_lineage(turned.select(*order, "root").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _FOUND))
     # A few rows of each task, so that pairs across the border of two tasks are seen too.
-    ends = found.where("b IS NULL").select("turn", "key", F.col("a").alias("set")).distinct()
-    across = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(search, schema)
-    return found.unionByName(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree"))
+    ends = found.where("b IS NULL").select("turn", "key", F.col("a").alias("set"), "root").distinct()
+    across = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(search, _FOUND)
+    pairs = found.unionByName(across).where("b IS NOT NULL").select("a", "b", "agree")
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -158,6 +178,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     return checked.where("linked").select("a", "b")
 
 
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair once, as a < b."""
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
 def _roots(links: DataFrame) -> DataFrame:
     return component_roots(links).select(F.col("node").alias("set"), "root")
 
@@ -175,27 +200,22 @@ def near_duplicates(
     """
     rows = docs.select(column(doc).alias("doc"), column(text).alias("text"), F.xxhash64(column(text)).alias("print"))
     signed = cut_lineage(_with_sets(rows, "text", shingle).drop("text"))
-    sets = signed.where("n_shingles > 0").groupBy("set", "signature").agg(F.min("print").alias("print"))
-    pairs = cut_lineage(candidates(sets.select("set", "signature"), percent))
+    sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "signature").agg(F.min("print").alias("print")))
+
+    # Each set is first compared with its most alike neighbour alone.
+    found = candidates(sets.select("set", "signature", F.col("set").alias("root")), percent, best_only=True)
+    best = cut_lineage(found.groupBy(F.col("a").alias("set")).agg(F.max(F.struct("agree", "b")).alias("best")).select("set", F.col("best.b").alias("other")))
 
-    # One text of each set that has a candidate is enough to confirm links.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = sets.join(met, "set", "left_semi").select("print", "set")
-    texts = rows.select("print", F.col("text").cast("binary").alias("data")).join(wanted, "print")
+    # One text of each set that has a neighbour is enough to confirm links.
+    wanted = sets.join(best, "set", "left_semi")
+    texts = rows.select("print", F.col("text").cast("binary").alias("data")).join(wanted.select("print", "set"), "print")
     texts = cut_lineage(texts.groupBy("set").agg(F.first("data").alias("data")))
+    links = cut_lineage(_confirmed(_ordered(best, "set", "other"), texts, shingle, percent))
 
-    # Each set is first compared with its most alike candidate. Of the other pairs only
-    # those that would still join two groups need a look.
-    sides = pairs.select("a", "b", "agree").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    best = sides.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = cut_lineage(_confirmed(best, texts, shingle, percent))
-    roots = _roots(links)
-    rest = pairs.join(best, ["a", "b"], "left_anti")
-    rest = rest.join(roots.select(F.col("set").alias("a"), F.col("root").alias("first_root")), "a", "left")
-    rest = rest.join(roots.select(F.col("set").alias("b"), F.col("root").alias("second_root")), "b", "left")
-    rest = rest.where(F.coalesce("first_root", "a") != F.coalesce("second_root", "b"))
-    roots = _roots(links.unionByName(_confirmed(rest, texts, shingle, percent)))
+    # Then it is enough to compare neighbours that belong to different groups so far.
+    grouped = wanted.select("set", "signature").join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    across = _confirmed(_ordered(candidates(cut_lineage(grouped), percent), "a", "b"), texts, shingle, percent)
+    roots = _roots(links.unionByName(across))
 
     rooted = sets.select("set").join(roots, "set", "left").select("set", F.coalesce("root", "set").alias("root"))
     members = signed.where("n_shingles > 0").groupBy("set").agg(F.min("doc").alias("least")).join(rooted, "set")
