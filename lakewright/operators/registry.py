@@ -99,7 +99,18 @@ def versioning_journal(registry: DataFrame, partitions: DataFrame, runs: DataFra
     if days is not None:
         parts = parts.where(days.predicate(F.col("dt")))
     parts = parts.join(active, F.lower(parts["table_name"]) == active["_key"], "left_semi")
-    versions = resolve_partition_versions(partitions, runs)
+    return _moves(parts, resolve_partition_versions(partitions, runs))
+
+
+def table_journal(partitions: DataFrame, runs: DataFrame, days=None) -> DataFrame:
+    """Journal of a versioning pass over the given partitions, whatever the registry says."""
+    parts = dt_partitions(partitions).where(~F.col("location").rlike(VERSIONED_LOCATION))
+    if days is not None:
+        parts = parts.where(days.predicate(F.col("dt")))
+    return _moves(parts, resolve_partition_versions(partitions, runs))
+
+
+def _moves(parts: DataFrame, versions: DataFrame) -> DataFrame:
     j = parts.join(versions, ["table_name", "dt"], "inner")
     root = F.regexp_replace(F.col("location"), r"/dt=[^/]*/?$", "")
     return j.select(

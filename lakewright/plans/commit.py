@@ -6,7 +6,9 @@ days in one by one:
 
 1. the current ``dt=D`` directory (if any) is moved aside to ``_replaced/<run>/dt=D``;
 2. the staged ``dt=D`` directory is moved in, or, for a day that is replaced by nothing,
-   an empty partition (a schema-only Parquet file) is put in its place;
+   an empty partition (a schema-only Parquet file) is put in its place. Where a day is kept
+   in load versions (``dt=D/ts=V``), the staged rows become its newest version instead and
+   the older ones stay;
 3. a marker ``_commits/<job>/dt=D`` records the day as committed, and the catalog learns the
    partition.
 
@@ -22,13 +24,14 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright import storage
-from lakewright.sources.partitions import dt_path, list_dt_partitions
+from lakewright.sources.partitions import current_paths, dt_path, list_dt_partitions, read_by_schema
 
 STAGING = "_staging"
 REPLACED = "_replaced"
@@ -49,8 +52,11 @@ def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def stage(df: DataFrame, staging: str, by: str = "dt", max_files: int | None = None, rebalance: bool = False) -> None:
-    """Write ``df`` partitioned by ``by`` as Snappy Parquet into a new staging folder.
+def stage(
+    df: DataFrame, staging: str, by: str = "dt", max_files: int | None = None, rebalance: bool = False, more: bool = False
+) -> None:
+    """Write ``df`` partitioned by ``by`` as Snappy Parquet into a new staging folder, or,
+    with ``more``, beside what this run has already staged there.
 
     A row without a day fails the write, since no partition could hold it. With
     ``max_files`` each day is spread over at most that many files, using a hash of the row
@@ -66,7 +72,7 @@ def stage(df: DataFrame, staging: str, by: str = "dt", max_files: int | None = N
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
         df = df.repartition(F.col(by), bucket)
     (
-        df.write.mode("errorifexists")
+        df.write.mode("append" if more else "errorifexists")
         .option("compression", "snappy")
         .partitionBy(by)
         .parquet(staging)
@@ -117,11 +123,16 @@ def swap_in(
             _write_empty_partition(spark, data_schema, dt_path(staging, day), template)
             result.emptied.append(day)
 
+    now_ms = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
+    held = current_paths(spark, root, todo)
+
     def swap_day(day):
-        live = dt_path(root, day)
-        if storage.exists(spark, live):
+        live = held[day]
+        if live != dt_path(root, day):
+            held[day] = f"{dt_path(root, day)}/ts={max(now_ms, int(live.rsplit('=', 1)[1]) + 1)}"
+        elif storage.exists(spark, live):
             storage.rename(spark, live, dt_path(replaced_root, day))
-        storage.rename(spark, dt_path(staging, day), live)
+        storage.rename(spark, dt_path(staging, day), held[day])
         storage.write_text(
             spark,
             f"{root}/{COMMITS}/{job}/dt={day.isoformat()}",
@@ -136,9 +147,17 @@ def swap_in(
         storage.remove_own(spark, template["dir"])
     if table:
         register_partitions(spark, table, root, result.committed, data_schema)
+        for day in result.committed:
+            if held[day] != dt_path(root, day):
+                point_partition(spark, table, day, held[day])
     return result
 
 
+def point_partition(spark: SparkSession, table: str, day: _dt.date, location: str) -> None:
+    """Make the catalog read a day of ``table`` from ``location``."""
+    spark.sql(f"ALTER TABLE {table} PARTITION (dt = DATE'{day.isoformat()}') SET LOCATION '{storage.qualify(spark, location)}'")
+
+
 def register_partitions(spark: SparkSession, table: str, root: str, days, data_schema: T.StructType | None = None) -> None:
     """Create the catalog table over ``root`` if needed and add the given ``dt`` partitions.
 
@@ -166,7 +185,7 @@ def register_partitions(spark: SparkSession, table: str, root: str, days, data_s
 
 def replace_days(
     spark: SparkSession,
-    df: DataFrame,
+    df: DataFrame | list[DataFrame],
     table_root: str,
     days,
     table: str | None = None,
@@ -177,7 +196,8 @@ def replace_days(
     job: str = "write",
 ) -> CommitResult:
     """Stage ``df`` and swap in every day it has rows for, plus each of ``days``: a listed
-    day without rows ends up empty. ``df`` must have a ``dt`` date column.
+    day without rows ends up empty. ``df`` must have a ``dt`` date column. Several frames
+    stage days that differ in columns or types; each day must be in one of them only.
 
     ``check_counts``, when given, is a frame of (dt, rows) that the staged rows must match
     day by day before anything is swapped in.
@@ -185,10 +205,12 @@ def replace_days(
     run_id = run_id or new_run_id()
     root = table_root.rstrip("/")
     staging = f"{root}/{STAGING}/{run_id}"
-    stage(df, staging, max_files=max_files, rebalance=rebalance)
+    frames = df if isinstance(df, list) else [df]
+    for frame in frames:
+        stage(frame, staging, max_files=max_files, rebalance=rebalance, more=len(frames) > 1)
     if check_counts is not None:
         verify_staged_counts(spark, staging, check_counts)
-    data_schema = T.StructType([f for f in df.schema.fields if f.name != "dt"])
+    data_schema = T.StructType([f for f in frames[-1].schema.fields if f.name != "dt"])
     result = swap_in(spark, root, staging, days, run_id, data_schema, table=table, job=job)
     storage.remove_own(spark, staging)
     return result
@@ -202,7 +224,9 @@ def verify_staged_counts(spark: SparkSession, staging: str, expected: DataFrame)
     if not list_dt_partitions(spark, staging):
         staged = spark.createDataFrame([], "dt date, staged bigint")
     else:
-        staged = spark.read.parquet(staging).groupBy("dt").agg(F.count(F.lit(1)).alias("staged"))
+        paths = [*current_paths(spark, staging, list_dt_partitions(spark, staging)).values()]
+        staged = reduce(DataFrame.unionByName, [f.select("dt") for f in read_by_schema(spark, staging, paths)])
+        staged = staged.groupBy("dt").agg(F.count(F.lit(1)).alias("staged"))
     exp = expected.select(F.col("dt"), F.col(expected.columns[1]).alias("expected"))
     bad = (
         exp.join(staged, "dt", "full_outer")

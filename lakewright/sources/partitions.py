@@ -9,7 +9,9 @@ one-week job on a 16-year table does not list 16 years of files.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -23,6 +25,7 @@ from lakewright.dates import Days, ymd_date
 SCHEMA_THREADS = 16
 
 _DT_DIR = re.compile(r"^dt=(\d{4}-\d{2}-\d{2})$")
+_VERSION_DIR = re.compile(r"/dt=[^/]+/ts=\d+$")
 
 
 def _glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
@@ -73,29 +76,80 @@ def is_catalog_table(spark: SparkSession, source: str) -> bool:
     return spark.catalog.tableExists(source)
 
 
+def current_paths(spark: SparkSession, root: str, days: Iterable[_dt.date]) -> dict[_dt.date, str]:
+    """The directory that holds each existing day: its newest load version ``ts=...``, or,
+    where a day has no versions, the day's own directory."""
+
+    def of(day: _dt.date) -> str:
+        versions = [int(n[3:]) for n in storage.list_children(spark, dt_path(root, day)) if re.fullmatch(r"ts=\d+", n)]
+        return f"{dt_path(root, day)}/ts={max(versions)}" if versions else dt_path(root, day)
+
+    days = [*days]
+    with ThreadPoolExecutor(max_workers=SCHEMA_THREADS) as pool:
+        return dict(zip(days, pool.map(of, days), strict=True))
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The columns that Spark noted in the Parquet footers of a directory.
+
+    Files of one write share their columns, so one footer of each write is read and no Spark
+    job runs. None if the directory has no such files or its writes differ.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    writes = {re.sub(r"^part-\d+-([0-9a-f-]{36}).*", r"\1", name): name for name in storage.list_children(spark, path, dirs_only=False) if not name.startswith(("_", "."))}
+    found = set()
+    for name in writes.values():
+        if not name.endswith(".parquet"):
+            return None
+        file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}"), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+        try:
+            found.add(reader.getFileMetaData().getKeyValueMetaData().get("org.apache.spark.sql.parquet.row.metadata"))
+        finally:
+            reader.close()
+    return T.StructType.fromJson(json.loads(found.pop())) if len(found) == 1 and None not in found else None
+
+
+def day_schemas(spark: SparkSession, root: str, paths: list[str], fmt: str = "parquet") -> list[T.StructType]:
+    """The columns of each partition directory's files, without the partition keys."""
+
+    def of(path: str) -> T.StructType:
+        schema = stored_schema(spark, path) if fmt == "parquet" else None
+        if schema is None:
+            schema = spark.read.format(resolve_format(fmt)).option("mergeSchema", "true").option("recursiveFileLookup", "true").load(path).schema
+        return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+
+    with ThreadPoolExecutor(max_workers=SCHEMA_THREADS) as pool:
+        return [*pool.map(of, paths)]
+
+
 def read_by_schema(spark: SparkSession, root: str, paths: list[str], fmt: str = "parquet") -> list[DataFrame]:
     """The given partition directories, read in one frame per distinct schema.
 
     A table's days may differ in columns and types, so each day is read with the schema
     of its own files. Only footers are read here.
     """
-    name = resolve_format(fmt)
+    groups: dict[tuple[str, bool], tuple[T.StructType, list[str]]] = {}
+    for path, schema in zip(paths, day_schemas(spark, root, paths, fmt), strict=True):
+        versioned = bool(_VERSION_DIR.search(path))
+        groups.setdefault((schema.json(), versioned), (schema, []))[1].append(path)
+    frames = []
+    for (_, versioned), (schema, group) in groups.items():
+        frame = spark.read.format(resolve_format(fmt)).option("basePath", root).schema(schema).load(group)
+        frames.append(frame.drop("ts") if versioned else frame)
+    return frames
 
-    def frame(group: list[str], schema: T.StructType | None = None) -> DataFrame:
-        reader = spark.read.format(name).option("basePath", root).option("mergeSchema", "true")
-        return (reader.schema(schema) if schema is not None else reader).load(group)
 
-    with ThreadPoolExecutor(max_workers=SCHEMA_THREADS) as pool:
-        schemas = [*pool.map(lambda p: frame([p]).schema, paths)]
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path, schema in zip(paths, schemas, strict=True):
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    return [frame(group, schema) for schema, group in groups.values()]
+def union_days(frames: list[DataFrame]) -> DataFrame:
+    """All rows of ``frames``: a column that one lacks is null there, numbers are widened, and
+    a column that is text in one is text in all."""
+    text = {f.name.lower() for df in frames for f in df.schema.fields if f.dataType == T.StringType()}
 
+    def aligned(df: DataFrame) -> DataFrame:
+        odd = [f.name for f in df.schema.fields if f.name.lower() in text and f.dataType != T.StringType()]
+        return df.withColumns({c: F.col(c).cast("string") for c in odd}) if odd else df
 
-def union_days(frames: list[DataFrame]) -> DataFrame:
-    """All rows of ``frames``: a column that one lacks is null there, types are widened."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(aligned, frames))
 
 
 def _read_paths(spark: SparkSession, root: str, paths: list[str], fmt: str, schema=None) -> DataFrame | None:
@@ -120,7 +174,7 @@ def scan_partitions(spark: SparkSession, source: str, days: Days, fmt: str = "pa
     if is_catalog_table(spark, source):
         return spark.table(source).where(days.predicate(F.col("dt")))
     existing = [d for d in list_dt_partitions(spark, source) if days.contains(d)]
-    df = _read_paths(spark, source, [dt_path(source, d) for d in existing], fmt, schema)
+    df = _read_paths(spark, source, [*current_paths(spark, source, existing).values()], fmt, schema)
     if df is None:
         return _empty_like(spark, source, fmt, schema)
     return df.where(days.predicate(F.col("dt")))
@@ -144,11 +198,10 @@ def _empty_like(spark: SparkSession, root: str, fmt: str, schema, ymd=None) -> D
         return spark.createDataFrame([], schema)
     some = next(iter((ymd or {}).values()), [])[:1]
     if not some:
-        days = list_dt_partitions(spark, root)[:1]
-        some = [dt_path(root, d) for d in days]
+        some = [*current_paths(spark, root, list_dt_partitions(spark, root)[:1]).values()]
     if not some:
         raise FileNotFoundError(f"no partitions under {root}")
-    return spark.read.format(resolve_format(fmt)).option("basePath", root).load(some).limit(0)
+    return read_by_schema(spark, root, some, fmt)[0].limit(0)
 
 
 def scan_snapshot(spark: SparkSession, source: str, day, fields) -> DataFrame:

@@ -64,6 +64,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def move_files(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the files directly in ``src``, but not its folders, into ``dst``."""
+    folders = set(list_children(spark, src))
+    for name in list_children(spark, src, dirs_only=False):
+        if name not in folders:
+            rename(spark, f"{src}/{name}", f"{dst}/{name}")
+
+
 def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a file or directory tree (used for small template files)."""
     fs, jsrc = _fs(spark, src)

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lakewright import storage
 from lakewright.operators import registry
-from lakewright.plans import versioning
+from lakewright.plans import commit, versioning
 
 D = dt.date
 REG = "hive_table_name string, config_version int, is_partitioned boolean, enabled boolean, priority int"
@@ -71,6 +72,33 @@ def test_versioning_round_trip_on_catalog_table(spark, scratch):
     assert not any("/ts=" in loc for loc in locs)
 
 
+def test_rollback_skips_a_day_loaded_again(spark, scratch):
+    root, table = scratch + "/tbl", "rolled_back"
+    rows = [(i, D(2024, 1, 1 + i % 2)) for i in range(10)]
+    spark.createDataFrame(rows, "id int, dt date").write.partitionBy("dt").parquet(root)
+    storage.mkdirs(spark, root + "/dt=2024-01-03")
+    days = [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)]
+    commit.register_partitions(spark, table, root, days, spark.createDataFrame([], "id int").schema)
+    t = dt.datetime(2024, 1, 3, 5, 0, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame([(1, "DB.T_API", days[1], "p", "j", "FINISHED", t, t, None, 1)], RUNS)
+    steps = versioning.version_table(spark, table, runs, scratch + "/journal", "db.t")
+    assert [s["version_ms"] for s in steps] == [1704067200000, int(t.timestamp() * 1000), 1704240000000]
+    assert {(r.id, r.dt, r.version_ms) for r in versioning.read_with_versions(spark, table).collect()} == {(i, d, steps[d.day - 1]["version_ms"]) for i, d in rows}
+    assert versioning.version_table(spark, table, runs, scratch + "/again", "db.t") == []
+
+    again = root + "/dt=2024-01-02/ts=1"
+    spark.createDataFrame([(99,)], "id int").write.parquet(again)
+    commit.point_partition(spark, table, days[1], again)
+    found = {r.dt: r.status for r in versioning.roll_table_back(spark, table, scratch + "/journal").collect()}
+    assert found == {days[0]: "restored", days[1]: "skipped", days[2]: "restored"}
+    spark.catalog.refreshTable(table)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(i, days[0]) for i in range(0, 10, 2)] + [(99, days[1])]
+    locations = [r.location.rsplit("/tbl/", 1)[1] for r in versioning.catalog_partitions(spark, table).orderBy("partition_spec").collect()]
+    assert locations == ["dt=2024-01-01", "dt=2024-01-02/ts=1", "dt=2024-01-03"]
+    assert storage.list_children(spark, root + "/dt=2024-01-01") == []
+    assert {r.status for r in versioning.roll_table_back(spark, table, scratch + "/journal").collect()} == {"skipped"}
+
+
 def test_run_health_and_daily_growth(spark):
     t = dt.datetime(2024, 1, 2, 6, 0)
     # Made-up run log: a failure, a retry that finished, an _API alias, a day that wrote little.
