@@ -410,3 +410,55 @@ def spark_type(warehouse_type: str | None) -> str:
         return "string"
     return {"bigint": "bigint", "int": "int", "float": "double", "double": "double", "timestamp": "timestamp", "boolean": "boolean", "date": "date"}.get(t, "string")
 
+
+
+def refresh_spec_fields(specs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every spec field brought in line with its source, plus fields for new source columns.
+
+    A field follows the catalog column that its source name names, else the one named like
+    the field itself: it takes over that column's name and expected type, or is switched off
+    if there is neither. Fields that are off, and those of objects whose source table the
+    catalog lacks, stay. New columns with a known type are added at the end. Case is ignored
+    in names. Columns: env, table, field (as in the spec's FIELDS) and change: kept, changed,
+    disabled or added.
+    """
+    columns = catalog_keys(with_expected_type(catalog)).groupBy("env", "source_key", "field_key")
+    columns = columns.agg(F.min_by(F.struct("field_name", "expected"), F.struct("ordinal", "field_name")).alias("column"))
+    known = columns.select("env", "source_key").distinct().withColumn("known", F.lit(True))
+    fields = specs.select(
+        F.col("ENV").alias("env"), F.col("HIVE_TABLE_NAME").alias("table"), F.lower(source_table(F.col("TABLE_QUERY"))).alias("source_key"), F.explode("FIELDS").alias("field")
+    )
+    for name, by in (("SOURCE_NAME", "by_source"), ("HIVE_NAME", "by_hive")):
+        named = columns.select("env", "source_key", F.col("field_key").alias(f"{by}_key"), F.col("column").alias(by))
+        fields = fields.withColumn(f"{by}_key", F.lower(f"field.{name}")).join(named, ["env", "source_key", f"{by}_key"], "left")
+    fields = fields.join(known, ["env", "source_key"], "left")
+
+    old = F.col("field")
+    fixed = F.col("known").isNull() | F.coalesce(old["IS_NULL"], F.lit(False))
+    lost = F.col("by_source").isNull() & F.col("by_hive").isNull()
+    name = F.when(F.col("by_source").isNull(), F.col("by_hive.field_name")).otherwise(old["SOURCE_NAME"])
+    kind = F.coalesce(F.when(F.col("by_source").isNull(), F.col("by_hive.expected")).otherwise(F.col("by_source.expected")), old["DATA_TYPE"])
+    same = name.eqNullSafe(old["SOURCE_NAME"]) & kind.eqNullSafe(old["DATA_TYPE"])
+    change = F.when(fixed, "kept").when(lost, "disabled").when(same, "kept").otherwise("changed")
+    renewed = F.when(fixed, old).when(lost, old.withField("IS_NULL", F.lit(True))).otherwise(old.withField("SOURCE_NAME", name).withField("DATA_TYPE", kind))
+    stay = fields.select("env", "table", renewed.alias("field"), change.alias("change"))
+
+    taken = fields.select("env", "table", F.col("by_hive_key").alias("hive_name")).distinct()
+    new = plan_new_fields(specs, catalog).where("data_type != 'unmapped'").join(taken, ["env", "table", "hive_name"], "left_anti")
+    values = {
+        "HIVE_NAME": F.col("hive_name"), "SOURCE_NAME": F.col("source_name"), "DESTINATION_NAME": F.col("hive_name"),
+        "DATA_TYPE": F.col("data_type"), "COLUMN_ORDER": F.col("column_order"), "IS_NULL": F.lit(False),
+    }
+    kinds = specs.schema["FIELDS"].dataType.elementType.fields
+    added = F.struct(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in kinds])
+    return stay.unionByName(new.select("env", "table", added.alias("field"), F.lit("added").alias("change")))
+
+
+def with_fields_of(specs: DataFrame, fields: DataFrame) -> DataFrame:
+    """``specs`` with their FIELDS replaced by those of ``refresh_spec_fields``, in column order."""
+    entry = F.struct(F.col("field.COLUMN_ORDER").alias("at"), F.col("field.HIVE_NAME").alias("name"), "field")
+    nested = fields.groupBy(F.col("env").alias("ENV"), F.col("table").alias("HIVE_TABLE_NAME")).agg(
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["field"]).alias("renewed")
+    )
+    joined = specs.join(nested, ["ENV", "HIVE_TABLE_NAME"], "left").withColumn("FIELDS", F.coalesce("renewed", "FIELDS"))
+    return joined.select(*specs.columns)

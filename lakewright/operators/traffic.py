@@ -164,7 +164,7 @@ def report_summary(hits: DataFrame) -> DataFrame:
         ).alias("x")
     ).select("x.metric", F.col("x.v").alias("week_value"), F.lit(None).cast("bigint").alias("distinct_total"))
     visitors = (
-        hits.select("visitor_id").distinct()
+        hits.select("visitor_id").where("visitor_id IS NOT NULL").distinct()
         .groupBy(F.lit("visitors").alias("metric"))
         .agg(F.count(F.lit(1)).alias("distinct_total"))
         .select("metric", F.lit(None).cast("bigint").alias("week_value"), "distinct_total")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.operators import drift as ops
-from lakewright.session import work_dir
+from lakewright.session import cut_lineage, work_dir
 from lakewright.sources.sinks import write_delimited
 from lakewright.tables import read_table
 
@@ -70,3 +71,21 @@ def schema_drift_audit(spark: SparkSession, folder: str, out: str | None = None)
     summary = ops.schema_drift_summary(s, c, details=details)
     write_delimited(summary, f"{out}/summary", header=True, single_file=True)
     return summary
+
+
+def refresh_ingestion_specs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring all ingestion specs in line with their sources (``refresh_spec_fields``).
+
+    Each object's renewed spec is written as one JSON file, ``<out>/env=<env>/object=<table>``.
+    Returns one row per field with what changed.
+    """
+    s, root = specs(spark, folder), out or work_dir(spark, "ingestion-specs")
+    fields = cut_lineage(ops.refresh_spec_fields(s, catalog(spark, folder)))
+    renewed = ops.with_fields_of(s, fields).select(F.col("ENV").alias("env_key"), F.col("HIVE_TABLE_NAME").alias("object"), F.struct(*s.columns).alias("spec"))
+    lines = renewed.select(F.col("env_key").alias("env"), "object", F.to_json("spec", {"ignoreNullFields": "false"}).alias("line"))
+    lines.repartition("env", "object").write.mode("overwrite").partitionBy("env", "object").text(root)
+    return fields.select(
+        "env", "table", F.col("field.HIVE_NAME").alias("hive_name"), F.col("field.SOURCE_NAME").alias("source_name"),
+        F.col("field.DATA_TYPE").alias("data_type"), F.col("field.COLUMN_ORDER").alias("column_order"),
+        (~F.coalesce("field.IS_NULL", F.lit(False))).alias("enabled"), "change",
+    )

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright import storage
+from lakewright.dates import Days
 from lakewright.operators import licenses as ops
 from lakewright.operators.columns import drop_null_rows as drop_null_rows_op
 from lakewright.operators.columns import select_spec, stamp_snapshot
+from lakewright.operators.compare import snapshot_changes
+from lakewright.plans import commit
 from lakewright.plans.calllog import data_span_calendar
 from lakewright.session import work_dir
+from lakewright.sources.partitions import scan_partitions
 from lakewright.tables import read_table
 
 
@@ -115,3 +119,11 @@ def stamp_license_snapshot(spark: SparkSession, folder: str, day=None) -> DataFr
 def drop_null_rows(spark: SparkSession, folder: str, column: str = "company_name") -> DataFrame:
     """Snapshot rows whose required ``column`` is present (blank strings and NaN stay)."""
     return drop_null_rows_op(snapshots(spark, folder), column)
+
+
+def license_change_log(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Every license inserted, updated or deleted from one snapshot day to the next, written
+    as a table of daily partitions and read back."""
+    root = target_root or work_dir(spark, "license-change-log")
+    commit.replace_days(spark, snapshot_changes(snapshots(spark, folder), "licenseid"), root, [], rebalance=True)
+    return scan_partitions(spark, root, Days())

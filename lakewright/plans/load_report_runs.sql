@@ -20,6 +20,9 @@ parts AS (
 rejected AS (
   SELECT DISTINCT run_id FROM parts
   WHERE NOT all_valid OR tp_max IS NULL OR NOT (lo = 0 AND tp_min = tp_max AND hi = tp_max - 1 AND n = tp_max)
+  UNION
+  SELECT run_id FROM pages GROUP BY run_id, report
+  HAVING count(DISTINCT part_no) < CASE report WHEN 'gtm_deck' THEN 4 WHEN 'web_marketing_tracker' THEN 6 END
 ),
 accepted AS (SELECT * FROM flat WHERE run_id NOT IN (SELECT run_id FROM rejected)),
 idx AS (

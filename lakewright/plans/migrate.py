@@ -32,6 +32,7 @@ from lakewright.operators.columns import (
     drop_columns,
     ymd_to_dt,
 )
+from lakewright.operators.compare import daily_differences
 from lakewright.plans import commit
 from lakewright.sources.partitions import list_dt_partitions, list_ymd_partitions, scan_partitions, scan_ymd_partitions, union_days
 
@@ -175,6 +176,18 @@ def migrate_with_quarantine(
     return result
 
 
+def verify_migration(
+    spark: SparkSession, source: str, target: str, days: Days = Days(), casts: Mapping[str, str] = CALL_LOG_CASTS
+) -> DataFrame:
+    """Compare a migrated table with its legacy source, day by day (see ``daily_differences``).
+
+    ``source`` and ``target`` are catalog names or root paths. Days to restore can go to
+    ``migrate_legacy_table`` as they are.
+    """
+    expected = to_change_log(scan_ymd_partitions(spark, source, days), casts)
+    return daily_differences(expected, scan_partitions(spark, target, days))
+
+
 def set_aside_staging(spark: SparkSession, root: str) -> list[str]:
     """Move staging folders of interrupted runs under ``_abandoned`` (never deleted)."""
     moved = []

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakewright import storage
 from lakewright.dates import Days
 from lakewright.operators import registry as ops
+from lakewright.operators import restores
 from lakewright.plans import commit
 from lakewright.tables import read_table
 
@@ -193,6 +194,12 @@ def roll_table_back(spark: SparkSession, table: str, journal_path: str) -> DataF
     return apply_rollback(spark, table, spark.read.schema(fields).json(journal_path))
 
 
+def plan_table_restores(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of active tables without a finished run, a catalog partition or data files."""
+    tables = [read_table(spark, folder, name) for name in ("table_registry", "etl_runs", "table_partitions", "lake_files")]
+    return restores.plan_table_restores(*tables)
+
+
 def job_run_health(spark: SparkSession, folder: str) -> DataFrame:
     return ops.job_run_health(read_table(spark, folder, "etl_runs"))
 

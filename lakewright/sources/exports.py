@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.ordering import running_sums_before
+from lakewright.session import cut_lineage
 
 # Fields of an export record, in file order.
 EXPORT_FIELDS = ["version", "account_code", "line_item", "month", "amount", "comment"]
@@ -67,3 +68,30 @@ def export_amount_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("export_id", "version", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")
     )
+
+
+def check_exports(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What can be loaded and what can't: (lines, rejected exports).
+
+    An export is rejected, with a reason, if a chunk between 0 and its highest is missing
+    or its first line isn't the expected header. The data lines of all others come as
+    export_id, line_no (from 1), text and valid: whether the line has exactly six fields.
+    An empty last line is no line.
+    """
+    exports = chunks.select("export_id").distinct()
+    lines = cut_lineage(export_lines(chunks))
+    ends = lines.groupBy("export_id").agg(
+        F.max("line_index").alias("last"), F.bool_or((F.col("line_index") == 0) & (F.col("text") == ",".join(EXPORT_FIELDS))).alias("headed")
+    )
+    reason = F.when(F.col("headed").isNull(), "missing chunk").when(~F.col("headed"), "unexpected header")
+    rejected = exports.join(ends, "export_id", "left").select("export_id", reason.alias("reason")).where("reason IS NOT NULL")
+    data = lines.join(ends.where("headed"), "export_id").where("line_index > 0 AND NOT (line_index = last AND text = '')")
+    valid = F.size(F.split("text", ",", -1)) == len(EXPORT_FIELDS)
+    return data.select("export_id", F.col("line_index").cast("bigint").alias("line_no"), "text", valid.alias("valid")), rejected
+
+
+def export_records(lines: DataFrame) -> DataFrame:
+    """Data lines split into the six fields; an amount that isn't a number is null."""
+    parts = F.split("text", ",", -1)
+    out = lines.select("export_id", "line_no", *[F.get(parts, F.lit(i)).alias(name) for i, name in enumerate(EXPORT_FIELDS)])
+    return out.withColumn("amount", F.nanvl(F.trim("amount").try_cast("double"), F.lit(None).cast("double")))

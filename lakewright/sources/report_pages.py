@@ -142,8 +142,8 @@ def merge_report_parts(flat: DataFrame) -> DataFrame:
 
 def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Runs to reject, with a reason: an invalid page body, a part whose pages do not run
-    from 0 to totalPages - 1, or a report, part or metric that the layouts don't know.
-    Columns: run_id, reason."""
+    from 0 to totalPages - 1, a part that is missing as a whole, or a report, part or metric
+    that the layouts don't know. Columns: run_id, reason."""
     parsed = parsed if parsed is not None else parse_pages(pages)
     size = _part_size(F.col("report"), F.col("part_no"))
     longer = F.exists("page.rows", lambda r: F.size(r["data"]) > size)
@@ -170,7 +170,10 @@ def run_rejections(pages: DataFrame, parsed: DataFrame | None = None) -> DataFra
             F.lit("incomplete page sequence"),
         )
     )
+    parts = F.element_at(F.create_map(*[F.lit(x) for name, sizes in REPORT_LAYOUTS.items() for x in (name, len(sizes))]), F.col("report"))
+    lacking = parsed.groupBy("run_id", "report").agg(F.count_distinct("part_no").alias("parts")).where(F.col("parts") < parts)
     bad = per_part.select("run_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    bad = bad.unionByName(lacking.select("run_id", F.lit("missing part").alias("reason")))
     return bad.groupBy("run_id").agg(F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("reason"))
 
 

@@ -137,14 +137,16 @@ def test_unreadable_page_fails_the_request(spark, body):
 
 
 def test_unknown_reports_are_quarantined(spark):
-    def page(report, data):
+    def part(run, report, number, data):
         body = {"totalPages": 1, "number": 0, "lastPage": True, "rows": [{"itemId": "1", "value": "Jan 7, 2024", "data": data}]}
-        return (f"run-{report}-{len(data)}", report, 0, 0, json.dumps(body))
-
-    pages = spark.createDataFrame([page("gtm_deck", [1]), page("gtm_deck", [1, 2]), page("new_report", [1])], "run_id string, report string, part_no int, page_no int, body string")
-    merged, aside = load_report_runs(pages)
-    assert [r.run_id for r in merged.collect()] == ["run-gtm_deck-1"]
-    assert {r.run_id: r.reason for r in aside.collect()} == dict.fromkeys(["run-gtm_deck-2", "run-new_report-1"], "not in the report's layout")
+        return (run, report, number, 0, json.dumps(body))
+
+    rest = [(1, [1] * 6), (2, [1]), (3, [1] * 6)]
+    pages = [part(run, "gtm_deck", *p) for run in ("good", "wide") for p in rest]
+    pages += [part("good", "gtm_deck", 0, [1]), part("wide", "gtm_deck", 0, [1, 2]), part("new", "new_report", 0, [1])]
+    merged, aside = load_report_runs(spark.createDataFrame(pages, "run_id string, report string, part_no int, page_no int, body string"))
+    assert [r.run_id for r in merged.collect()] == ["good"]
+    assert {r.run_id: r.reason for r in aside.collect()} == dict.fromkeys(["wide", "new"], "not in the report's layout")
 
 
 def test_marker_files_are_replaced_in_one_step(spark, scratch):

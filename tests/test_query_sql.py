@@ -51,6 +51,7 @@ JOBS = {
     "drop_null_rows": licenses.drop_null_rows,
     "license_partition_coverage": licenses.license_partition_coverage,
     "current_licenses": licenses.current_licenses,
+    "license_change_log": licenses.license_change_log,
     "license_mrr_usd_daily": licenses.license_mrr_usd_daily,
     "incremental_license_extract": licenses.incremental_license_extract,
     "scan_license_snapshot": licenses.scan_license_snapshot,
@@ -65,6 +66,11 @@ JOBS = {
     "partition_manifest": lakefiles.partition_manifest,
     "storage_footprint": lakefiles.storage_footprint,
     "leftover_staging_files": lakefiles.leftover_staging_files,
+    "load_planning_exports": exports.load_planning_exports,
+    "reconcile_weekly_reports": reports.reconcile_weekly_reports,
+    "refresh_ingestion_specs": drift.refresh_ingestion_specs,
+    "table_retirement_report": audit.table_retirement_report,
+    "plan_table_restores": versioning.plan_table_restores,
     "job_run_health": versioning.job_run_health,
     "table_daily_growth": versioning.table_daily_growth,
     "version_storage": lakefiles.version_storage,

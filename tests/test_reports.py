@@ -35,7 +35,10 @@ def test_merge_two_parts(spark):
 def test_invalid_and_incomplete_runs_are_quarantined(spark):
     t = dt.datetime(2024, 3, 1)
     good = page([("Jan 7, 2024", [1, 1])], 0, 2, False)
-    pages = [
+    rest = [(i, page([("Jan 7, 2024", [i] * n)], 0, 1, True)) for i, n in enumerate([2, 6, 2, 2, 2], 1)]
+    pages = [(run, "web_marketing_tracker", i, 0, t, body) for run in ("ok", "bad_json", "gap") for i, body in rest]
+    pages += [("no_part", "web_marketing_tracker", i, 0, t, body) for i, body in rest]
+    pages += [
         ("ok", "web_marketing_tracker", 0, 0, t, good),
         ("ok", "web_marketing_tracker", 0, 1, t, page([("Jan 14, 2024", [4, 4])], 1, 2, True)),
         ("bad_json", "web_marketing_tracker", 0, 0, t, good[:-10]),
@@ -44,5 +47,5 @@ def test_invalid_and_incomplete_runs_are_quarantined(spark):
     merged, quarantine = rp.load_report_runs(pages_df(spark, pages))
     assert {r.run_id for r in merged.collect()} == {"ok"}
     reasons = {r.run_id: r.reason for r in quarantine.collect()}
-    assert reasons == {"bad_json": "invalid page body", "gap": "incomplete page sequence"}
+    assert reasons == {"bad_json": "invalid page body", "gap": "incomplete page sequence", "no_part": "missing part"}
     assert len(merged.collect()[0].metrics) == 16
