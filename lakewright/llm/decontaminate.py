@@ -1,22 +1,26 @@
 """Removing benchmark passages from a corpus.
 
-Every run of ``width`` words of the benchmark goes into a hash table that is broadcast
-while its size allows it and joined by shuffle beyond that. The documents' words are
-scanned window by window against the table, hits are verified word by word, and the words
-they cover are counted, so that whole documents or only the copied spans can be removed.
-Only Spark's own functions run on the documents.
+The hashes of all runs of ``width`` words of the benchmark are broadcast, a bounded number at
+a time. The documents' words are scanned window by window against them; only the windows that
+match travel, to be verified word by word. The words they cover are counted, so that whole
+documents or only the copied spans can be removed. Only Spark's own functions run on the
+documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm.udfs import column
+from lakewright.session import cut_lineage
 from lakewright.tables import read_table
 
 WIDTH = 10
-BROADCAST_WINDOWS = 500_000  # about 100 MB of ten-word windows
+BROADCAST_HASHES = 2_000_000  # most window hashes in one broadcast, about 100 MB; more take further scans
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,12 +52,9 @@ def document_key(doc: str, text: str) -> Column:
 
 def find_hits(docs: DataFrame, windows: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Verified hits: key of the document, first word (from 1), length and items."""
-    windows = windows.persist()
-    try:
-        lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # 1 to width
-        small = windows.count() <= BROADCAST_WINDOWS
-    finally:
-        windows.unpersist()
+    windows = cut_lineage(windows)
+    lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # 1 to width
+    parts = max(1, ceil(windows.count() / BROADCAST_HASHES))
     k = max(1, len(lengths))
     tokens = docs.select(document_key(doc, text).alias("key"), words(column(text)).alias("words"))
     # One row for each start and window length, made and probed within one stage.
@@ -65,9 +66,14 @@ def find_hits(docs: DataFrame, windows: DataFrame, doc: str = "doc_id", text: st
     runs = places.select("key", "words", start.alias("start"), length.alias("run"))
     runs = runs.where(F.col("start") + F.col("run") - 1 <= F.size("words"))
     runs = runs.withColumn("hash", F.xxhash64(F.slice("words", F.col("start"), F.col("run"))))
-    table = F.broadcast(windows) if small else windows
-    hits = runs.join(table, "hash").where(F.slice("words", F.col("start"), F.col("run")) == F.col("window"))
-    return hits.select("key", "start", "length", "items")
+
+    def matching(part: int) -> DataFrame:
+        hashes = windows.where(F.pmod("hash", F.lit(parts)) == part).select("hash").distinct()
+        found = runs.join(F.broadcast(hashes), "hash", "left_semi")
+        return found.select("hash", F.slice("words", F.col("start"), F.col("run")).alias("window"), "key", "start", F.col("run").alias("length"))
+
+    matches = reduce(DataFrame.unionByName, map(matching, range(parts)))
+    return matches.join(windows.select("hash", "window", "items"), ["hash", "window"]).select("key", "start", "length", "items")
 
 
 def contamination(
@@ -97,14 +103,22 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark window, unchanged."""
+    """The rows of ``docs`` that hold no benchmark window, unchanged.
+
+    Null and wordless texts stay, and so do all repeats of a clean row. An empty benchmark
+    drops nothing.
+    """
     hit = find_hits(docs, benchmark_windows(benchmark, width=width), doc, text).select("key").distinct()
-    keyed = docs.select("*", document_key(doc, text).alias("__key"))
-    return keyed.join(hit, keyed["__key"] == hit["key"], "left_anti").drop("__key")
+    keyed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), document_key(doc, text).alias("key"))
+    return keyed.join(hit, "key", "left_anti").select("row.*")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
-    """Per row of ``docs``: the id and its normalised words without those in benchmark windows."""
+    """Per row of ``docs``: the id and its normalised words without those in benchmark windows.
+
+    A null text becomes empty. Repeated rows are each returned. An empty benchmark removes
+    nothing.
+    """
     hits = find_hits(docs, benchmark_windows(benchmark, width=width), doc, text)
     covered = hits.groupBy("key").agg(F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1))).alias("covered"))
     rows = docs.select(document_key(doc, text).alias("key"), words(column(text)).alias("words"))

@@ -1,7 +1,8 @@
 import os
 import re
 
-from lakewright.llm.decontaminate import benchmark_windows, contamination, drop_contaminated, remove_spans
+from lakewright.llm import decontaminate
+from lakewright.llm.decontaminate import benchmark_windows, contamination, drop_contaminated, find_hits, remove_spans
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -54,6 +55,17 @@ def test_hits_equal_brute_force(spark):
     assert result(contamination(docs, items)) == brute_force(DOCS, ITEMS)
 
 
+def test_many_windows_take_several_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_HASHES", 2)
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert result(contamination(docs, items)) == brute_force(DOCS, ITEMS)
+    plan = spark._jvm.PythonSQLUtils.explainString(find_hits(docs, benchmark_windows(items))._jdf.queryExecution(), "formatted")
+    moved = [part for part in plan.split("\n\n") if re.match(r"\s*\(\d+\) (Broadcast)?Exchange", part)]
+    assert sum("BroadcastExchange" in part for part in moved) >= 2
+    assert not any("words#" in part for part in moved)  # whole texts stay where they are
+
+
 def test_removal(spark):
     docs = spark.createDataFrame([(*d, "k") for d in DOCS], "doc_id long, text string, key string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
