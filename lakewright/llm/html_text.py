@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -60,11 +61,21 @@ BOILERPLATE_NAMES = frozenset(
     """.split()
 )
 _COMMENT_NAMES = frozenset("comment comments reply replies ad ads advert sponsored promo".split())
+# Words beside them that only say where or how such a part stands. With any other word, as in
+# share-price, a name inside an article means something else.
+_PLACE_WORDS = frozenset(
+    """
+    area article bar block bottom box button buttons container content entry icons in inline inner item items left links
+    list main mid page post right section site slot thread top unit wrap wrapper
+    """.split()
+)
+_DENIED = re.compile(r"(?:has|no|not|with|without|is|hide|show)[-_]")  # has-sidebar says nothing about the element itself
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""",
     re.DOTALL,
 )
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -78,29 +89,48 @@ class Block:
     text: str
     link_chars: int
     heading: bool
+    paragraph: bool
     outside: bool  # stands in an element that isn't part of an article
+    mark: int  # number of the innermost such element, 0 for none
     article: int  # number of the article or main element around it, 0 for none
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Mark:
+    """An element that its tag, or only its names, set apart from the main text."""
+
+    tag: str
+    certain: bool  # not by its names alone
+    parent: int
+    within_certain: bool  # it or an element around it is certain
+
+
+def _boilerplate(tag: str, attributes: str, in_article: bool) -> str:
+    """How an element is set apart from the main text: ``tag``, ``comment``, ``name`` or not at all."""
     if tag in BOILERPLATE_TAGS and not (tag == "header" and in_article):
-        return True
+        return "tag"
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return ""
     if _HIDDEN.search(attributes):
-        return True
+        return "tag"
     names = {w for m in _NAMES.findall(attributes) for w in "".join(m).lower().split()}
-    if tag == "article":  # its own names often list what the page around it has
-        return bool(names & _COMMENT_NAMES)
-    words = {w for name in names for w in re.split(r"[^a-z0-9]+", name)}
-    return bool(words & (BOILERPLATE_NAMES - {"header"} if in_article else BOILERPLATE_NAMES))
+    if tag == "article" or names & _COMMENT_NAMES:  # an article's own names often list what the page around it has
+        return "comment" if names & _COMMENT_NAMES else ""
+    known = BOILERPLATE_NAMES - {"header"} if in_article else BOILERPLATE_NAMES
+    for name in names:
+        words = set(re.split(r"[^a-z0-9]+", name)) - {""}
+        if words & known and not _DENIED.match(name) and (not in_article or all(w in known or w in _PLACE_WORDS or w[0].isdigit() for w in words)):
+            return "name"
+    return ""
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, each with what the rules need to know."""
     found: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str, int]] = []  # tag, element around it that is no article text, article
+    open_tags: list[tuple[str, int, int]] = []  # tag, mark, article
+    open_counts: Counter[str] = Counter()
+    marks = [Mark("", False, 0, False)]
     links = link_chars = articles = 0
 
     def add(text: str) -> None:
@@ -113,14 +143,15 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, outside, article = open_tags[-1] if open_tags else ("", "", 0)
+            _, mark, article = open_tags[-1] if open_tags else ("", 0, 0)
             heading = any(t in HEADINGS for t, *_ in open_tags[-3:])
-            found.append(Block(text, link_chars, heading, bool(outside), article))
+            paragraph = bool(open_tags) and open_tags[-1][0] == "p"
+            found.append(Block(text, link_chars, heading, paragraph, mark > 0, mark, article))
         parts.clear()
         link_chars = 0
 
-    at = 0
-    while match := _MARKUP.search(page, at):
+    at, end_of_tags = 0, page.rfind(">") + 1  # no tag ends after the last ">"
+    while match := _MARKUP.search(page, at, end_of_tags):
         add(page[at : match.start()])
         at = match.end()
         end, tag, attributes = match.group(1, 2, 3) if match.group(2) else match.group(4, 5, 6)
@@ -143,24 +174,50 @@ def blocks_of(page: str) -> list[Block]:
         if tag in VOID_TAGS:
             continue
         if end:
-            last = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if last is not None:
-                del open_tags[last:]
+            while open_counts[tag]:  # a stray end tag closes nothing
+                closed = open_tags.pop()[0]
+                open_counts[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if open_tags and open_tags[-1][0] == tag and tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
             open_tags.pop()  # these end where the next one starts
-        _, outside, article = open_tags[-1] if open_tags else ("", "", 0)
-        if outside == "form" and tag in ("article", "main"):  # some sites put the whole page in a form
-            outside = ""
-        if not outside and _is_boilerplate(tag, attributes, article > 0):
-            outside = tag
-        if tag in ("article", "main") and not outside:
+            open_counts[tag] -= 1
+        _, mark, article = open_tags[-1] if open_tags else ("", 0, 0)
+        if marks[mark].tag == "form" and tag in ("article", "main"):  # some sites put the whole page in a form
+            mark = 0
+        if how := _boilerplate(tag, attributes, article > 0):
+            marks.append(Mark(tag, how != "name", mark, how != "name" or marks[mark].within_certain))
+            mark = len(marks) - 1
+        if tag in ("article", "main") and not marks[mark].within_certain:
             articles += 1
             article = articles
-        open_tags.append((tag, outside, article))
-    add(page[at:])
+        open_tags.append((tag, mark, article))
+        open_counts[tag] += 1
+    add(_UNFINISHED.split(page[at:], maxsplit=1)[0])
     close()
-    return found
+    return _without_false_marks(found, marks)
+
+
+def _without_false_marks(blocks: list[Block], marks: list[Mark]) -> list[Block]:
+    """``blocks`` without the marks that only a name gave and that cover most of the page.
+
+    Such an element, say one of class header-fixed around everything, holds more than half of
+    the blocks and of the text that would count if no name were looked at.
+    """
+    sizes = [[0, 0] for _ in marks]
+    for block in blocks:
+        sizes[block.mark][0] += 1
+        if not marks[block.mark].within_certain and block.link_chars <= MAX_LINK_SHARE * len(block.text):
+            sizes[block.mark][1] += len(block.text)
+    for i in range(len(marks) - 1, 0, -1):
+        for j in (0, 1):
+            sizes[marks[i].parent][j] += sizes[i][j]
+    outside = [False] * len(marks)
+    for i, mark in enumerate(marks[1:], 1):
+        false = not mark.certain and all(2 * part > whole for part, whole in zip(sizes[i], sizes[0], strict=True))
+        outside[i] = outside[mark.parent] or not false
+    return [replace(b, outside=outside[b.mark]) for b in blocks]
 
 
 def _length(text: str) -> int:
@@ -205,6 +262,8 @@ def main_text(page: str) -> str:
         else:  # it marks something else, such as teasers of other pages
             blocks = [replace(b, article=0) for b in blocks]
         labels = first_pass(blocks)
+    if not any(labels):  # a page of little text: its paragraphs are all it has
+        labels = [label is None and (b.paragraph or b.article > 0) or label for b, label in zip(blocks, labels, strict=True)]
     before, after = _nearest(blocks, labels, 1), _nearest(blocks, labels, -1)[::-1]
     kept = []
     for block, label, (back, last), (ahead, following) in zip(blocks, labels, before, after, strict=True):

@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 from lakewright.llm.html_text import extract_text, main_text, page_texts
 
@@ -48,6 +49,30 @@ def test_page_inside_a_form_and_broken_markup():
         main_text(broken)
 
 
+def test_wrappers_whose_names_mention_other_parts():
+    for name in ("has-sidebar", "no-comments", "header-fixed", "site with-nav"):
+        assert main_text(f'<div class="{name}"><nav>Home</nav><article><p>{LONG}</p></article><div class="comments"><p>{LONG}</p></div></div>') == LONG
+        assert main_text(f'<body><div class="{name}"><nav>Home</nav><div>{LONG}</div><div>{LONG}</div><div class="sidebar">{LONG}</div></div>') == f"{LONG}\n{LONG}"
+    inside = f'<article><p>{LONG}</p><div class="share-price">Up by 3 %</div><div class="share-buttons">Share</div></article>'
+    assert main_text(inside) == f"{LONG}\nUp by 3 %"
+
+
+def test_pages_of_little_text():
+    assert main_text("<html><body><p>Back on Monday, at eight.</p></body></html>") == "Back on Monday, at eight."
+    assert main_text('<body><nav><a href="/">Home</a></nav><p><a href="/">Home</a></p><div class="cookie">We use cookies.</div></body>') == ""
+
+
+def test_broken_pages_take_time_in_proportion():
+    for unit in ('<a href="x', "<div>", "</p>", "<!x", "<p '", '<div class="ad">'):
+        pages = [(unit * n) + "</p>" * (n if unit == "<div>" else 0) for n in (20_000, 80_000)]
+        times = []
+        for page in pages:
+            start = time.process_time()
+            main_text(page)
+            times.append(time.process_time() - start)
+        assert times[1] < 10 * times[0] + 0.2, unit  # sixteen times as much if it grew with the square
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, "k"), (2, None, "", "k"), (3, "u", MARKED, "k"), (3, "u", MARKED, "k"), (4, "u", f"<article>{f'<p>{LONG}</p>' * 5000}", "k")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
