@@ -131,9 +131,10 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def _components(docs: DataFrame, doc: str, text: str, shingle: int) -> DataFrame:
-    """Per row of ``docs``: doc, fingerprint, component_id and root, the fingerprint that only
+    """Per row of ``docs``: doc, digest (a hash of its text), fingerprint, component_id and root, the fingerprint that only
     this component has. Components without an id, or with the same one, differ in root."""
-    signed = cut_lineage(with_fingerprints(docs.select(column(doc).alias("doc"), column(text).alias("text")), shingle=shingle).drop("text"))
+    rows = docs.select(column(doc).alias("doc"), column(text).alias("text"), F.xxhash64(column(text)).alias("digest"))
+    signed = cut_lineage(with_fingerprints(rows, shingle=shingle).drop("text"))
     distinct = signed.groupBy("fingerprint").agg(F.min("doc").alias("least"))
     roots = component_roots(link_fingerprints(distinct))
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
@@ -159,12 +160,10 @@ def keep_one_of_each(docs: DataFrame, doc: str = "doc_id", text: str = "text", s
     Every component keeps one row, also where it has no id or shares its id with another.
     """
     groups = _components(docs, doc, text, shingle)
-    kept = groups.where(F.col("doc").eqNullSafe(F.col("component_id"))).groupBy("root", "component_id").agg(F.min("fingerprint").alias("fingerprint"))
-    key = F.struct(F.col("component_id").alias("id"), F.col("fingerprint").alias("print"))
-    signed = with_fingerprints(docs, text, shingle, "__print")
-    signed = signed.withColumn("__key", F.struct(column(doc).alias("id"), F.col("__print").alias("print")))
-    one = signed.join(kept.select(key.alias("__key")), "__key", "left_semi").dropDuplicates(["__key"])
-    return one.select(*map(column, docs.columns))
+    kept = groups.where(F.col("doc").eqNullSafe(F.col("component_id"))).groupBy("root", F.col("doc").alias("id")).agg(F.min("digest").alias("digest"))
+    key = F.struct(column(doc).alias("id"), F.xxhash64(column(text)).alias("digest"))
+    packed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), key.alias("key"))
+    return packed.join(kept.select(F.struct("id", "digest").alias("key")), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
