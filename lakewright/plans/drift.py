@@ -64,9 +64,9 @@ def schema_drift_audit(spark: SparkSession, folder: str, out: str | None = None)
         "type_drift": ops.type_drift(s, c),
         "plan_new_fields": ops.plan_new_fields(s, c),
     }
-    # Each detail is written and then counted; keep it after its first evaluation.
+    # Each detail is written and then counted, but computed only once.
     for name, df in details.items():
-        details[name] = df.persist()
+        details[name] = cut_lineage(df)
         write_delimited(details[name], f"{out}/{name}", header=True)
     summary = ops.schema_drift_summary(s, c, details=details)
     write_delimited(summary, f"{out}/summary", header=True, single_file=True)

@@ -59,7 +59,7 @@ def publish_latest_only(spark: SparkSession, df: DataFrame, table_root: str, tab
 
 
 def current_licenses(
-    spark: SparkSession, folder: str, table_root: str | None = None, table: str | None = "current_licenses"
+    spark: SparkSession, folder: str, table_root: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Each license's latest row, published as a new latest-only version under
     ``<table_root>/ts=<load ms>``; the catalog table (if named) is pointed at it and the
