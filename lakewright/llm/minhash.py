@@ -31,6 +31,7 @@ SIMILARITY = 80  # percent
 SIGNATURE = 64  # minimum hashes of a set, one byte each
 ORDERS = 16
 NEIGHBOURS = 32  # how far apart in an order candidates may stand
+FIRST_NEIGHBOURS = 3  # how many neighbours of a set are compared before groups are known
 _SLACK = 4  # standard errors by which agreement may fall short of the similarity
 
 _random = np.random.default_rng(7)
@@ -132,18 +133,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool
                 best[0, at] = np.maximum(best[0, at], mark)
                 best[1, at + shift] = np.maximum(best[1, at + shift], mark)
             elif len(at):
-                yield _found(len(at), a=sets[at], b=sets[at + shift], agree=agree[at])
+                yield _found(len(at), turn=turns[at], a=sets[at], b=sets[at + shift], agree=agree[at])
         for marks, way in zip(best, (1, -1), strict=True):
             at = np.flatnonzero(marks)
             if len(at):
-                yield _found(len(at), a=sets[at], b=sets[at + way * (255 - marks[at] % 256)], agree=marks[at] // 256)
+                yield _found(len(at), turn=turns[at], a=sets[at], b=sets[at + way * (255 - marks[at] % 256)], agree=marks[at] // 256)
         kept = [x[-NEIGHBOURS:] for x in rows]
     if kept is not None:
         yield ends(kept)
 
 
 def candidates(sets: DataFrame, percent: int = SIMILARITY, best_only: bool = False) -> DataFrame:
-    """Pairs (a, b, agree), in both directions, whose signatures stand close in some order.
+    """Pairs (a, b, agree, turn), in both directions, whose signatures stand close in some order.
 
     ``sets`` has the columns set, signature and root; sets of one root don't meet. With
     ``best_only`` the pairs are only enough to find each set's most alike neighbour.
@@ -161,8 +162,8 @@ def candidates(sets: DataFrame, percent: int = SIMILARITY, best_only: bool = Fal
     # A few rows of each task, so that pairs across the border of two tasks are seen too.
     ends = found.where("b IS NULL").select("turn", "key", F.col("a").alias("set"), "root").distinct()
     across = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(search, _FOUND)
-    pairs = found.unionByName(across).where("b IS NOT NULL").select("a", "b", "agree")
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
+    pairs = found.unionByName(across).where("b IS NOT NULL").select("a", "b", "agree", "turn")
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree", "turn"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -202,9 +203,10 @@ def near_duplicates(
     signed = cut_lineage(_with_sets(rows, "text", shingle).drop("text"))
     sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "signature").agg(F.min("print").alias("print")))
 
-    # Each set is first compared with its most alike neighbour alone.
+    # Each set is first compared with its most alike neighbour in each third of the orders. Links
+    # to three neighbours each are enough to hold a group of any size together.
     found = candidates(sets.select("set", "signature", F.col("set").alias("root")), percent, best_only=True)
-    best = cut_lineage(found.groupBy(F.col("a").alias("set")).agg(F.max(F.struct("agree", "b")).alias("best")).select("set", F.col("best.b").alias("other")))
+    best = cut_lineage(found.groupBy(F.col("a").alias("set"), F.col("turn") % FIRST_NEIGHBOURS).agg(F.max(F.struct("agree", "b")).alias("best")).select("set", F.col("best.b").alias("other")))
 
     # One text of each set that has a neighbour is enough to confirm links.
     wanted = sets.join(best, "set", "left_semi")
