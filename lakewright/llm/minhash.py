@@ -32,6 +32,7 @@ SIGNATURE = 64  # minimum hashes of a set, one byte each
 ORDERS = 16
 NEIGHBOURS = 32  # how far apart in an order candidates may stand
 FIRST_NEIGHBOURS = 3  # how many neighbours of a set are compared before groups are known
+PARITY_BITS = 512  # bits that sum up a whole set for the comparison of groups
 _SLACK = 4  # standard errors by which agreement may fall short of the similarity
 
 _random = np.random.default_rng(7)
@@ -68,6 +69,23 @@ def signature(hashes: np.ndarray) -> bytes:
     return ((least * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
+def parities(hashes: np.ndarray) -> bytes:
+    """Whether each of ``PARITY_BITS`` bins holds an odd number of a set's hashes, then the set's size.
+
+    Every element that only one of two sets has turns one bit, so two sets differ in at
+    least as many elements as their bits do.
+    """
+    bins = np.bincount((hashes * _MIX >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(bins % 2 == 1).tobytes() + len(hashes).to_bytes(8, "little")
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
+    """Per row of two byte matrices of ``parities``: False only where the sets can't be similar."""
+    differing = np.bitwise_count(a[:, :-8] ^ b[:, :-8]).sum(1, dtype=np.int64)
+    sizes = np.ascontiguousarray(a[:, -8:]).view(np.int64)[:, 0] + np.ascontiguousarray(b[:, -8:]).view(np.int64)[:, 0]
+    return 100 * (sizes - differing) >= percent * (sizes + differing)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILARITY) -> bool:
     """Whether two sets share at least ``percent`` of their union."""
     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -75,16 +93,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILARITY) -> bool:
 
 
 def _with_sets(docs: DataFrame, text: str, shingle: int) -> DataFrame:
-    """``docs`` plus the size, the hash and the signature of each text's shingle set."""
+    """``docs`` plus the size, the hash, the signature and the parities of each text's shingle set."""
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t, shingle) for t in texts]
             digests = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set": digests, "signature": [signature(s) for s in sets]})
+            sums = {"signature": [signature(s) for s in sets], "parities": [parities(s) for s in sets]}
+            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set": digests, **sums})
 
     data = F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
-    return with_fields(docs, [data], "n_shingles long, set long, signature binary", describe)
+    return with_fields(docs, [data], "n_shingles long, set long, signature binary, parities binary", describe)
 
 
 _FOUND = "turn int, key binary, root long, a long, b long, agree int"
@@ -99,7 +118,8 @@ def _found(rows: int, **columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
 def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of different roots among sorted rows of (turn, key, set, root).
 
-    With ``best_only`` each row gives its most alike neighbour before and after it, else all.
+    With ``best_only`` each row gives its most alike neighbour before and after it, else all
+    whose parities, which then follow the signature in the key, allow a link.
     The first and last rows come along without ``b``, so that the rows of two tasks that
     adjoin in the order can meet afterwards.
     """
@@ -114,7 +134,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
         rows = [batch["turn"].to_numpy(), keys, batch["set"].to_numpy(), batch["root"].to_numpy()]
         if kept is None:
             yield ends([x[:NEIGHBOURS] for x in rows])
@@ -124,7 +144,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool
         fresh = len(sets) - batch.num_rows
         best = np.zeros((2, len(sets)), np.int64)  # after and before each row: agreement, then distance
         for shift in range(1, min(NEIGHBOURS + 1, len(sets))):
-            agree = (keys[shift:] == keys[:-shift]).sum(1)
+            agree = (keys[shift:, :SIGNATURE] == keys[:-shift, :SIGNATURE]).sum(1)
             near = (agree >= enough) & (turns[shift:] == turns[:-shift]) & (roots[shift:] != roots[:-shift])
             near[: max(0, fresh - shift)] = False  # both rows were in the batch before
             at = np.flatnonzero(near)
@@ -132,7 +152,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool
                 mark = agree[at] * 256 + (255 - shift)  # nearer rows win ties
                 best[0, at] = np.maximum(best[0, at], mark)
                 best[1, at + shift] = np.maximum(best[1, at + shift], mark)
-            elif len(at):
+                continue
+            at = at[may_be_similar(keys[at, SIGNATURE:], keys[at + shift, SIGNATURE:], percent)]
+            if len(at):
                 yield _found(len(at), turn=turns[at], a=sets[at], b=sets[at + shift], agree=agree[at])
         for marks, way in zip(best, (1, -1), strict=True):
             at = np.flatnonzero(marks)
@@ -146,12 +168,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int, best_only: bool
 def candidates(sets: DataFrame, percent: int = SIMILARITY, best_only: bool = False) -> DataFrame:
     """Pairs (a, b, agree, turn), in both directions, whose signatures stand close in some order.
 
-    ``sets`` has the columns set, signature and root; sets of one root don't meet. With
-    ``best_only`` the pairs are only enough to find each set's most alike neighbour.
+    ``sets`` has the columns set, signature, parities and root; sets of one root don't meet.
+    With ``best_only`` the pairs are only enough to find each set's most alike neighbour, and
+    parities aren't needed.
     """
     step = SIGNATURE // ORDERS
+    rest = "" if best_only else ", parities"
     turned = sets.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))).withColumn(
-        "key", F.expr(f"concat(substring(signature, turn * {step} + 1), substring(signature, 1, turn * {step}))")
+        "key", F.expr(f"concat(substring(signature, turn * {step} + 1), substring(signature, 1, turn * {step}){rest})")
     )
     order = ["turn", "key", "set"]
 
@@ -201,7 +225,7 @@ def near_duplicates(
     """
     rows = docs.select(column(doc).alias("doc"), column(text).alias("text"), F.xxhash64(column(text)).alias("print"))
     signed = cut_lineage(_with_sets(rows, "text", shingle).drop("text"))
-    sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "signature").agg(F.min("print").alias("print")))
+    sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "signature", "parities").agg(F.min("print").alias("print")))
 
     # Each set is first compared with its most alike neighbour in each third of the orders. Links
     # to three neighbours each are enough to hold a group of any size together.
@@ -214,8 +238,9 @@ def near_duplicates(
     texts = cut_lineage(texts.groupBy("set").agg(F.first("data").alias("data")))
     links = cut_lineage(_confirmed(_ordered(best, "set", "other"), texts, shingle, percent))
 
-    # Then it is enough to compare neighbours that belong to different groups so far.
-    grouped = wanted.select("set", "signature").join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    # Then it is enough to compare neighbours that belong to different groups so far. In a large
+    # group of loose copies most of them fall just short of a link, which their parities show.
+    grouped = wanted.select("set", "signature", "parities").join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
     across = _confirmed(_ordered(candidates(cut_lineage(grouped), percent), "a", "b"), texts, shingle, percent)
     roots = _roots(links.unionByName(across))
 

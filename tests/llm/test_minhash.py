@@ -1,7 +1,9 @@
 import os
 import random
 
-from lakewright.llm.minhash import document_near_duplicates, near_duplicates, shingle_set
+import numpy as np
+
+from lakewright.llm.minhash import document_near_duplicates, may_be_similar, near_duplicates, parities, shingle_set, similar
 
 
 def shingles(text, n=4):
@@ -62,6 +64,19 @@ def test_long_group_of_near_copies(spark):
     assert found == expected and found[600] == 600
 
 
+def test_parities_never_refuse_a_link():
+    rng, refused = np.random.default_rng(5), 0
+    for size in [1, 3, 40, 150, 3000, 60000]:
+        for share in [0.0, 0.05, 0.1, 0.12, 0.2, 0.5]:
+            a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            b = np.unique(np.where(rng.random(len(a)) < share, rng.integers(0, 2**64, len(a), np.uint64), a))
+            rows = [np.frombuffer(parities(x), np.uint8)[None] for x in (a, b)]
+            allowed = bool(may_be_similar(*rows)[0])
+            assert allowed or not similar(a, b)
+            refused += not allowed
+    assert refused >= 8
+
+
 def test_set_sizes():
     for text in ["", "a", "a b c d a b c d a", "Ä ä " * 5000, "x\xa0y z"]:
         assert len(shingle_set(text.encode())) == len(shingles(text))
