@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakewright import storage
 from lakewright.dates import Days
 from lakewright.operators import licenses as ops
+from lakewright.operators import revenue
 from lakewright.operators.columns import drop_null_rows as drop_null_rows_op
 from lakewright.operators.columns import select_spec, stamp_snapshot
 from lakewright.operators.compare import snapshot_changes
@@ -74,6 +75,17 @@ def license_mrr_usd_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ops.mrr_usd_daily(snapshots(spark, folder))
 
 
+def license_revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """New, expanded, reduced and lost revenue from each license snapshot to the next."""
+    return revenue.revenue_changes(snapshots(spark, folder))
+
+
+def license_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """What each main license of the latest day earns together with its add-on licenses."""
+    df = snapshots(spark, folder)
+    return revenue.license_bundles(df.where(F.col("dt") == latest_day(df)))
+
+
 MARK_FILE = "_high_water_mark"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.operators import traffic as ops
+from lakewright.operators import visits
 from lakewright.session import work_dir
 from lakewright.sources.sinks import write_delimited
 from lakewright.tables import read_table
@@ -42,6 +43,11 @@ def approx_weekly_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_weekly_visitors(read_table(spark, folder, "web_hits"))
 
 
+def web_visits(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """The hits grouped into visits, the basis for visit and bounce figures."""
+    return visits.web_visits(hits(spark, folder, start, as_of))
+
+
 def written_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report as a CRLF comma-separated file without header and read that file back,
     so that the hits are only read once."""

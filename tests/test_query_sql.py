@@ -31,6 +31,7 @@ JOBS = {
     "filter_segments": traffic.filter_segments,
     "weekly_segment_metrics": traffic.weekly_segment_metrics,
     "report_summary": traffic.report_summary,
+    "web_visits": traffic.web_visits,
     "gtm_deck_report": traffic.gtm_deck_report,
     "web_marketing_tracker_report": traffic.web_marketing_tracker_report,
     "flatten_report_pages": reports.flatten_report_pages,
@@ -53,6 +54,8 @@ JOBS = {
     "current_licenses": licenses.current_licenses,
     "license_change_log": licenses.license_change_log,
     "license_mrr_usd_daily": licenses.license_mrr_usd_daily,
+    "license_revenue_changes": licenses.license_revenue_changes,
+    "license_bundles": licenses.license_bundles,
     "incremental_license_extract": licenses.incremental_license_extract,
     "scan_license_snapshot": licenses.scan_license_snapshot,
     "stamp_license_snapshot": licenses.stamp_license_snapshot,
