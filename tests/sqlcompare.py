@@ -10,7 +10,7 @@ from collections import Counter
 
 TABLES = [
     "call_log_legacy", "account_licenses", "web_hits", "report_pages", "audit_events", "etl_runs",
-    "export_chunks", "lake_files", "table_partitions", "table_registry", "ingestion_specs", "source_catalog",
+    "export_chunks", "lake_files", "table_partitions", "table_registry", "ingestion_specs", "source_catalog", "source_rows",
 ]
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lakewright.plans import audit, calllog, drift, exports, lakefiles, licenses, reports, traffic, versioning
+from lakewright.plans import audit, calllog, drift, exports, lakefiles, licenses, objects, reports, traffic, versioning
 from lakewright.plans.sqltext import query_sql
 from tests.sqlcompare import diff, duckdb_rows
 
@@ -72,6 +72,7 @@ JOBS = {
     "load_planning_exports": exports.load_planning_exports,
     "reconcile_weekly_reports": reports.reconcile_weekly_reports,
     "refresh_ingestion_specs": drift.refresh_ingestion_specs,
+    "load_source_objects": objects.load_source_objects,
     "table_retirement_report": audit.table_retirement_report,
     "plan_table_restores": versioning.plan_table_restores,
     "job_run_health": versioning.job_run_health,
