@@ -7,8 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 SHRINK = 1.25  # how much smaller the covering radius gets from a node to its children
-LEAF_ROWS = 32
-MIN_SHARE = 16  # rows that a child must hold on average, or the node stays a leaf
+LEAF_ROWS = 8
 
 
 @dataclass
@@ -25,12 +24,8 @@ class CoverTree:
     children: np.ndarray
 
 
-def _cover(points: np.ndarray, first: np.ndarray, radius: float) -> np.ndarray | None:
-    """The centre nearest to each point: ``first``, and others further than ``radius`` apart.
-
-    None if the points are so spread out that most would be centres of their own: then
-    radii could skip nothing, and scoring the points together is faster.
-    """
+def _cover(points: np.ndarray, first: np.ndarray, radius: float) -> np.ndarray:
+    """The centre nearest to each point: ``first``, and others further than ``radius`` apart."""
     owner = np.zeros(len(points), np.int64)
     near = ((points - first) ** 2).sum(1)
     centre = 0
@@ -39,8 +34,6 @@ def _cover(points: np.ndarray, first: np.ndarray, radius: float) -> np.ndarray |
         if near[furthest] <= radius * radius:
             return owner
         centre += 1
-        if centre * MIN_SHARE > len(points):
-            return None
         distance = ((points - points[furthest]) ** 2).sum(1)
         closer = distance < near
         owner[closer] = centre
@@ -70,7 +63,7 @@ def build(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
             if len(rows) > LEAF_ROWS and radius > 0:
                 owner = _cover(own, centre, radius / SHRINK)
                 at = first
-                for part in range(0 if owner is None else int(owner.max()) + 1):
+                for part in range(int(owner.max()) + 1):
                     inside = rows[owner == part]
                     next_level.append((inside, number))
                     next_spans.append((at, at + len(inside)))
@@ -88,9 +81,13 @@ class Best:
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.full((len(queries.ids), k), np.iinfo(np.int64).max)
 
+    def kth(self, first: int, last: int) -> np.ndarray:
+        """The score that a row must reach to count, for each query of a group."""
+        return np.maximum(self.scores[first:last, -1], self.floor[first:last])
+
     def worst(self, first: int, last: int) -> float:
         """The least kth score of a group of queries."""
-        return float(np.maximum(self.scores[first:last, -1], self.floor[first:last]).min(initial=np.inf))
+        return float(self.kth(first, last).min(initial=np.inf))
 
     def add(self, first: int, last: int, scores: np.ndarray, ids: np.ndarray) -> None:
         if len(ids) > 4 * self.k:  # columns that reach no query's k best, ties included, can go
@@ -112,6 +109,12 @@ def _bounds(queries: CoverTree, q: int, rows: CoverTree, nodes: np.ndarray) -> n
     return most + 1e-9 * np.abs(most) + 1e-6
 
 
+def _reach(own: np.ndarray, rows: CoverTree, nodes: np.ndarray) -> np.ndarray:
+    """The largest inner product that each single query can have with any row of each node."""
+    most = own @ rows.centre[nodes].T + np.sqrt((own**2).sum(1))[:, None] * rows.radius[nodes]
+    return most + 1e-9 * np.abs(most) + 1e-6
+
+
 def search(queries: CoverTree, rows: CoverTree, best: Best) -> None:
     """Update ``best`` with all of ``rows``; a query never meets a row of its own id."""
     todo = [(0, np.zeros(1, np.int64))] if len(queries.ids) and len(rows.ids) else []
@@ -121,6 +124,11 @@ def search(queries: CoverTree, rows: CoverTree, best: Best) -> None:
         bounds = _bounds(queries, q, rows, nodes)
         order = np.argsort(-bounds)
         nodes = nodes[order][bounds[order] >= best.worst(first, last)]
+        own = queries.vectors[first:last]
+        if not queries.children[q]:  # a few queries: each has a closer bound than their group
+            reach = _reach(own, rows, nodes)
+            useful = (reach >= best.kth(first, last)[:, None]).any(0)
+            nodes, reach = nodes[useful], reach[:, useful]
         if not len(nodes):
             continue
         inner = rows.children[nodes] > 0
@@ -132,12 +140,10 @@ def search(queries: CoverTree, rows: CoverTree, best: Best) -> None:
         if opened:  # go down to the leaves, then meet the most promising ones first
             todo.append((q, np.concatenate([nodes[~inner], *opened])))
             continue
-        bounds = np.sort(bounds)[::-1][: len(nodes)]
-        own = queries.vectors[first:last]
-        for start in range(0, len(nodes), 16):
-            if bounds[start] < best.worst(first, last):
-                break
-            at = np.concatenate([np.arange(rows.first[n], rows.last[n]) for n in nodes[start : start + 16]])
+        while len(nodes):
+            at = np.concatenate([np.arange(rows.first[n], rows.last[n]) for n in nodes[:16]])
             scores = own @ rows.vectors[at].T
             scores[queries.ids[first:last, None] == rows.ids[at][None, :]] = -np.inf
             best.add(first, last, scores, rows.ids[at])
+            useful = 16 + np.flatnonzero((reach[:, 16:] >= best.kth(first, last)[:, None]).any(0))
+            nodes, reach = nodes[useful], reach[:, useful]

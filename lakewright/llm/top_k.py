@@ -24,6 +24,7 @@ from lakewright.session import cut_lineage
 from lakewright.tables import read_table
 
 BLOCK_ROWS = 4096
+TREES_TOGETHER = 64  # trees of rows that meet a block of queries in one task
 FLOOR_ROWS = 1024  # rows that give every query a first bound; they never limit the result
 
 
@@ -86,12 +87,16 @@ def nearest_rows(vectors: DataFrame, queries: Column, k: int = 5, row: str = "ve
 
     asked = cut_lineage(_trees(rows.where("query").select("id", "vector").dropDuplicates(), floor, k).withColumn("block", F.monotonically_increasing_id()))
     # Copies go before the search: there they would take places among the k best of a block.
-    indexed = cut_lineage(_trees(rows.select("id", "vector").dropDuplicates()))
+    indexed = cut_lineage(_trees(rows.select("id", "vector").dropDuplicates()).withColumn("number", F.monotonically_increasing_id()))
     # A stated set of queries against all rows, block by block: each tree of rows goes once
-    # to each block of queries of the same vector length.
+    # to each block of queries of the same vector length. A block of queries is repeated for every
+    # part of the trees, so that no task gets the whole index.
+    parts = max(1, indexed.count() // TREES_TOGETHER)
+    part = F.pmod(F.xxhash64("number"), F.lit(parts))
     numbers = asked.groupBy("length").agg(F.collect_list("block").alias("blocks"))
-    pairs = indexed.join(numbers, "length").select("length", "tree", F.explode("blocks").alias("block"))
-    pairs = pairs.join(asked.select("block", F.col("tree").alias("asked")), "block")
+    pairs = indexed.join(numbers, "length").select("tree", part.alias("part"), F.explode("blocks").alias("block"))
+    repeated = asked.select("block", F.col("tree").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    pairs = pairs.join(repeated, ["block", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:

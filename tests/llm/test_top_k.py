@@ -31,8 +31,25 @@ def test_tree_covers_every_row():
         assert b > a and np.sqrt(((tree.vectors[a:b] - c) ** 2).sum(1)).max() <= r + 1e-9
 
 
+def test_most_pairs_of_clustered_vectors_are_skipped(monkeypatch):
+    rng, scored, add = np.random.default_rng(3), [], cover_tree.Best.add
+    centres = rng.normal(size=(100, 32))
+    vectors = np.floor(256 * (centres[rng.integers(0, 100, 4000)] + 0.02 * rng.normal(size=(4000, 32))))
+    monkeypatch.setattr(cover_tree.Best, "add", lambda self, a, b, scores, ids: (scored.append(scores.size), add(self, a, b, scores, ids)))
+    ids = np.arange(4000)
+    queries = cover_tree.build(ids[::20], vectors[::20])
+    floor = top_k._floor(queries, [(int(i), vectors[i]) for i in ids[:1024]], 5)  # as every search has it
+    best = cover_tree.Best(queries, 5, floor)
+    cover_tree.search(queries, cover_tree.build(ids, vectors), best)
+    assert sum(scored) < 200 * 4000 / 3
+    for query, found in zip(queries.ids, best.ids):
+        scores = vectors @ vectors[query]
+        assert found.tolist() == sorted(set(ids) - {query}, key=lambda i: (-scores[i], i))[:5]
+
+
 def test_ties_copies_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(top_k, "TREES_TOGETHER", 3)
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(700)] + [(i, [1.0, 0.0, 0.0, 0.5]) for i in range(700, 1100)]
     rows += [(2000, None), (2010, [1.0, None, 0.0, 0.0]), (2020, [float("nan")] * 4), (2030, [float("inf")] * 4), (2040, [1.0, 2.0]), (2050, [3.0, 4.0]), (2060, []), (None, [1.0] * 4)]
