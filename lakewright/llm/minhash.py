@@ -7,6 +7,10 @@ side; the neighbours with the longest common prefix are candidates. In a region
 signatures lie far apart two neighbours share a short prefix, in a crowded one a long one,
 so the depth of comparison follows the region. Candidates whose signatures agree well enough
 are confirmed on their full shingle sets, and groups are the connected components.
+
+In a large group of loose copies the few sets that a copy is linked with may stand far from
+it in every order. So wherever more sets share the start of a turned signature than stand
+close enough to meet, all of them are compared that no link holds together yet.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ SIGNATURE = 64  # minimum hashes of a set, one byte each
 ORDERS = 16
 NEIGHBOURS = 32  # how far apart in an order candidates may stand
 FIRST_NEIGHBOURS = 3  # how many neighbours of a set are compared before groups are known
+CROWD_PART = 2**21  # shingles in a part of a crowd, each set counted as 512 more
 PARITY_BITS = 512  # bits that sum up a whole set for the comparison of groups
 _SLACK = 4  # standard errors by which agreement may fall short of the similarity
 
@@ -69,20 +74,21 @@ def signature(hashes: np.ndarray) -> bytes:
     return ((least * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def parities(hashes: np.ndarray) -> bytes:
-    """Whether each of ``PARITY_BITS`` bins holds an odd number of a set's hashes, then the set's size.
+def parities(hashes: np.ndarray, bits: int = PARITY_BITS) -> bytes:
+    """Whether each of ``bits`` bins holds an odd number of a set's hashes, then the set's size.
 
     Every element that only one of two sets has turns one bit, so two sets differ in at
     least as many elements as their bits do.
     """
-    bins = np.bincount((hashes * _MIX >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    bins = np.bincount((hashes * _MIX >> np.uint64(40)).astype(np.int64) % bits, minlength=bits)
     return np.packbits(bins % 2 == 1).tobytes() + len(hashes).to_bytes(8, "little")
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
     """Per row of two byte matrices of ``parities``: False only where the sets can't be similar."""
-    differing = np.bitwise_count(a[:, :-8] ^ b[:, :-8]).sum(1, dtype=np.int64)
-    sizes = np.ascontiguousarray(a[:, -8:]).view(np.int64)[:, 0] + np.ascontiguousarray(b[:, -8:]).view(np.int64)[:, 0]
+    a, b = np.ascontiguousarray(a).view(np.uint64), np.ascontiguousarray(b).view(np.uint64)
+    differing = np.bitwise_count(a[:, :-1] ^ b[:, :-1]).sum(1, dtype=np.int64)
+    sizes = (a[:, -1] + b[:, -1]).astype(np.int64)
     return 100 * (sizes - differing) >= percent * (sizes + differing)
 
 
@@ -190,6 +196,62 @@ def candidates(sets: DataFrame, percent: int = SIMILARITY, best_only: bool = Fal
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree", "turn"))
 
 
+def _crowds(sets: DataFrame) -> DataFrame:
+    """Rows (set, turn, band, parts) of the sets that share ``band``, the start of their turned
+    signatures, with more others than stand close enough to meet in that order."""
+    step = SIGNATURE // ORDERS
+    turned = sets.select("set", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
+    bands = turned.select("set", "n_shingles", "turn", F.expr(f"substring(signature, turn * {step} + 1, {step})").alias("band"))
+    parts = F.ceil(F.sum(F.col("n_shingles") + 512) / CROWD_PART).cast("int").alias("parts")
+    full = bands.groupBy("turn", "band").agg(F.count("*").alias("members"), parts).where(F.col("members") > NEIGHBOURS)
+    return bands.join(full, ["turn", "band"]).select("set", "turn", "band", "parts")
+
+
+def _links_between(sets: list[np.ndarray], roots: np.ndarray, parts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of linked sets, enough of them to join all roots that links join.
+
+    Where there are sets of two parts, sets of one part aren't compared.
+    """
+    bits = max(PARITY_BITS, 1 << (8 * sum(map(len, sets)) // len(sets)).bit_length())
+    sums = np.frombuffer(b"".join(parities(s, bits) for s in sets), np.uint8).reshape(len(sets), -1)
+    roots, one_part = np.unique(roots, return_inverse=True)[1], parts.min() == parts.max()
+    for i in np.flatnonzero(roots != np.bincount(roots).argmax()):
+        others = np.flatnonzero((roots != roots[i]) & (one_part | (parts != parts[i])))
+        others = others[may_be_similar(sums[i : i + 1], sums[others], percent)]
+        while len(others):
+            j, others = others[0], others[1:]
+            if similar(sets[i], sets[j], percent):
+                yield i, j
+                roots[roots == roots[j]] = roots[i]
+                others = others[roots[others] != roots[i]]
+
+
+def _crowd_links(crowds: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) between sets of different roots that meet in a crowd.
+
+    A crowd is cut into parts, and each pair of parts is compared by itself.
+    """
+    rooted = crowds.join(roots, "set")
+    mixed = rooted.groupBy("turn", "band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = rooted.join(mixed.select("turn", "band"), ["turn", "band"], "left_semi")
+    rows = rows.withColumn("part", F.expr("pmod(xxhash64(set), parts)")).withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"hashes": [shingle_set(t, shingle).tobytes() for t in batch]})
+
+    packed = with_fields(texts.join(rows.select("set").distinct(), "set", "left_semi"), [F.col("data")], "hashes binary", pack)
+    pieces = rows.join(packed.select("set", "hashes"), "set").groupBy("turn", "band", F.least("part", "other"), F.greatest("part", "other"))
+
+    def compare(piece: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(h, np.uint64) for h in piece["hashes"]]
+        found = [*_links_between(sets, piece["root"].to_numpy(), piece["part"].to_numpy(), percent)]
+        ids = piece["set"].to_numpy()
+        return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]}, dtype="int64")
+
+    return pieces.applyInPandas(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar; ``texts`` has set and data."""
     both = pairs.select("a", "b").join(texts.select(F.col("set").alias("a"), F.col("data").alias("first")), "a")
@@ -225,7 +287,7 @@ def near_duplicates(
     """
     rows = docs.select(column(doc).alias("doc"), column(text).alias("text"), F.xxhash64(column(text)).alias("print"))
     signed = cut_lineage(_with_sets(rows, "text", shingle).drop("text"))
-    sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "signature", "parities").agg(F.min("print").alias("print")))
+    sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set", "n_shingles", "signature", "parities").agg(F.min("print").alias("print")))
 
     # Each set is first compared with its most alike neighbour in each third of the orders. Links
     # to three neighbours each are enough to hold a group of any size together.
@@ -233,7 +295,8 @@ def near_duplicates(
     best = cut_lineage(found.groupBy(F.col("a").alias("set"), F.col("turn") % FIRST_NEIGHBOURS).agg(F.max(F.struct("agree", "b")).alias("best")).select("set", F.col("best.b").alias("other")))
 
     # One text of each set that has a neighbour is enough to confirm links.
-    wanted = sets.join(best, "set", "left_semi")
+    crowds = cut_lineage(_crowds(sets))
+    wanted = sets.join(best.select("set").union(crowds.select("set")), "set", "left_semi")
     texts = rows.select("print", F.col("text").cast("binary").alias("data")).join(wanted.select("print", "set"), "print")
     texts = cut_lineage(texts.groupBy("set").agg(F.first("data").alias("data")))
     links = cut_lineage(_confirmed(_ordered(best, "set", "other"), texts, shingle, percent))
@@ -241,8 +304,10 @@ def near_duplicates(
     # Then it is enough to compare neighbours that belong to different groups so far. In a large
     # group of loose copies most of them fall just short of a link, which their parities show.
     grouped = wanted.select("set", "signature", "parities").join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    across = _confirmed(_ordered(candidates(cut_lineage(grouped), percent), "a", "b"), texts, shingle, percent)
-    roots = _roots(links.unionByName(across))
+    grouped = cut_lineage(grouped)
+    across = _confirmed(_ordered(candidates(grouped, percent), "a", "b"), texts, shingle, percent)
+    crowded = _crowd_links(crowds, grouped.select("set", "root"), texts, shingle, percent)
+    roots = _roots(links.unionByName(across).unionByName(crowded))
 
     rooted = sets.select("set").join(roots, "set", "left").select("set", F.coalesce("root", "set").alias("root"))
     members = signed.where("n_shingles > 0").groupBy("set").agg(F.min("doc").alias("least")).join(rooted, "set")

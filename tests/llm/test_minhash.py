@@ -64,6 +64,23 @@ def test_long_group_of_near_copies(spark):
     assert found == expected and found[600] == 600
 
 
+def test_copies_linked_with_their_original_only(spark):
+    """Copies that are too unlike each other all join the original, however many stand between."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(words))]
+    for doc in range(1, 3000):
+        copy, first = words.copy(), rng.randrange(4, 36)
+        for at in range(first, first + 160, 32):
+            copy[at + rng.randrange(-4, 5) if at > 8 else at] = f"x{rng.random()}"
+        rows.append((doc, " ".join(copy)))
+    original, some = shingles(rows[0][1]), shingles(rows[1][1])
+    assert all(10 * len(original & s) >= 8 * len(original | s) for s in (shingles(t) for _, t in rows[:50]))
+    assert sum(10 * len(some & s) >= 8 * len(some | s) for s in (shingles(t) for _, t in rows[2:200])) < 20
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in near_duplicates(df).collect()} == {0}
+
+
 def test_parities_never_refuse_a_link():
     rng, refused = np.random.default_rng(5), 0
     for size in [1, 3, 40, 150, 3000, 60000]:
