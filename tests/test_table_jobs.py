@@ -31,6 +31,18 @@ def test_recompression_replaces_and_leaves_the_source(spark, scratch):
     assert storage.list_children(spark, f"{scratch}/source/year=2024/month=1/day=5", dirs_only=False) == before
 
 
+def test_recompression_does_not_shuffle_rows(spark, scratch):
+    """The rows of one file stay together and in order."""
+    df = spark.range(300).selectExpr("cast(id as string) v", "1 day").coalesce(1)
+    df.write.partitionBy("day").parquet(f"{scratch}/ordered")
+    spark.sql(f"CREATE TABLE to_copy (v string, day int) USING parquet PARTITIONED BY (day) LOCATION '{scratch}/ordered'")
+    spark.catalog.recoverPartitions("to_copy")
+    recompress_table(spark, "to_copy", f"{scratch}/ordered_copy", max_files=3)
+    files = storage.list_children(spark, f"{scratch}/ordered_copy/day=1", dirs_only=False)
+    assert len([f for f in files if f.endswith(".parquet")]) == 1
+    assert [r.v for r in read_copy(spark, "to_copy", f"{scratch}/ordered_copy").collect()] == [str(i) for i in range(300)]
+
+
 def export_chunks(spark, folder, exports):
     rows = [(name, i, body) for name, bodies in exports.items() for i, body in enumerate(bodies) if body is not None]
     spark.createDataFrame(rows, "export_id string, chunk int, body string").write.mode("overwrite").parquet(f"{folder}/export_chunks.parquet")
